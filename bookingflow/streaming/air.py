@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from bookingflow.model import spec_for
 from bookingflow.operators.ids import assign_ids, max_key
-from bookingflow.plans.loads import conform_air
-from bookingflow.sources.exports import NA_TOKENS, drop_blank_rows, null_na_tokens
+from bookingflow.plans.loads import conform_air, conform_nonblank
+from bookingflow.sources.exports import NA_TOKENS, null_na_tokens
 from bookingflow.streaming.keyed import read_keyed, run_available, upsert_batches
 
 # Header of an air export, in file order.
@@ -34,7 +34,7 @@ def air_file_loader(spark: SparkSession, clients: DataFrame, travelers: DataFram
     model_cols = spec_for("air_bookings").names
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = conform_air(drop_blank_rows(null_na_tokens(batch, NA_TOKENS)), clients, travelers)
+        rows = conform_nonblank(null_na_tokens(batch, NA_TOKENS), lambda df: conform_air(df, clients, travelers))
         stage = f"{work}/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
         try:
