@@ -43,9 +43,13 @@ def parse_time(c, formats=TIME_FORMATS) -> Column:
     return F.date_format(clock_time(c, formats), "HH:mm:ss")
 
 
+# Stored clock time: exactly HH:mm:ss with hours 00-23 and minutes and seconds 00-59.
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
 def is_clock_time(c) -> Column:
     """Stored time text that is exactly ``HH:mm:ss`` with a valid hour, minute and second."""
-    return _c(c).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    return _c(c).rlike(CLOCK_TIME)
 
 
 def money_text(c) -> Column:

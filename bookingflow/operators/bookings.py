@@ -67,6 +67,13 @@ _FIELDS: dict[str, Callable[[BookingKind, DataFrame], Column]] = {
 }
 
 
+class _Present:
+    """The column names of a frame, looked up once."""
+
+    def __init__(self, columns):
+        self.columns = set(columns)
+
+
 def union_bookings(frames: dict[str, DataFrame], fields: Iterable[str],
                    kinds: dict[str, BookingKind] | None = None,
                    where: Callable[[BookingKind], Column] | None = None) -> DataFrame:
@@ -82,7 +89,8 @@ def union_bookings(frames: dict[str, DataFrame], fields: Iterable[str],
         k = kinds[tag]
         if where is not None:
             df = df.where(where(k))
-        part = df.select([_FIELDS[f](k, df).alias(f) for f in fields])
+        present = _Present(df.columns)
+        part = df.select([_FIELDS[f](k, present).alias(f) for f in fields])
         out = part if out is None else out.unionByName(part)
     return out
 

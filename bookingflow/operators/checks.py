@@ -16,68 +16,92 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookingflow.functions import enum_member, fold, is_clock_time
+from bookingflow.functions import fold
+from bookingflow.functions.text import FOLDED
+from bookingflow.functions.parse import CLOCK_TIME
 from bookingflow.model import CHECKED_TABLES, STORED_NAME, spec_for
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule", "column_name", "value")
 
 
-def _value_text(table_name: str, column: str) -> Column:
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _s(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _value_sql(table_name: str, column: str) -> str:
     spec = spec_for(table_name)
     try:
         sensitive = spec.column(column).sensitive
     except KeyError:
         sensitive = False
-    return F.lit(None).cast("string") if sensitive else F.col(column).cast("string")
+    return "CAST(NULL AS STRING)" if sensitive else f"CAST({_q(column)} AS STRING)"
+
 
+def enum_violation_sql(column: str, domain) -> str:
+    """SQL: a non-null value matching no domain member ignoring case, accents and trailing
+    spaces."""
+    members = ", ".join(_s(m) for m in domain)
+    return f"({_q(column)} IS NOT NULL AND NOT (collate({_q(column)}, '{FOLDED}') IN ({members})))"
 
-def _row_violations(df: DataFrame, table_name: str, entries: list[tuple[Column, str, str, Column]]) -> DataFrame:
-    """entries: (condition, rule, column name, value text) evaluated on every row."""
-    key = spec_for(table_name).key if spec_for(table_name).key in df.columns else df.columns[0]
-    if not entries:
+
+def rule_conditions(table_name: str, present, rules=("not_null", "enum", "length", "time", "json")):
+    """(condition SQL, rule, column) for every row-local rule of the table's columns present."""
+    spec = spec_for(table_name)
+    out = []
+    for c in spec.columns:
+        if c.name not in present or c.kind == "key":
+            continue
+        q = _q(c.name)
+        if "not_null" in rules and c.required:
+            out.append((f"{q} IS NULL", "not_null", c.name))
+        if "enum" in rules and c.kind == "enum":
+            out.append((enum_violation_sql(c.name, c.domain), "enum", c.name))
+        if "length" in rules and c.length is not None and c.type == "string":
+            out.append((f"length({q}) > {c.length}", "length", c.name))
+        if "time" in rules and c.kind == "time":
+            out.append((f"({q} IS NOT NULL AND NOT {q} RLIKE {_s(CLOCK_TIME)})", "time", c.name))
+        if "json" in rules and (c.kind == "json" or c.json_text):
+            out.append((f"({q} IS NOT NULL AND try_parse_json({q}) IS NULL)", "json", c.name))
+    return out
+
+
+def _row_violations(df: DataFrame, table_name: str, rules) -> DataFrame:
+    """One pass over the table: every rule is a condition in one array expression, whose
+    non-null entries are exploded into violation rows."""
+    cols = df.columns
+    key = spec_for(table_name).key if spec_for(table_name).key in cols else cols[0]
+    conds = rule_conditions(table_name, set(cols), rules)
+    if not conds:
         return df.sparkSession.createDataFrame(
             [], "table_name string, row_key bigint, rule string, column_name string, value string")
-    structs = [F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                                     value.cast("string").alias("value")))
-               for cond, rule, col, value in entries]
+    structs = ", ".join(
+        f"CASE WHEN {cond} THEN named_struct('rule', {_s(rule)}, 'column_name', {_s(col)}, 'value', "
+        f"{'CAST(NULL AS STRING)' if rule == 'not_null' else _value_sql(table_name, col)}) END"
+        for cond, rule, col in conds)
     return (df.select(F.lit(table_name).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
-                      F.inline(F.array_compact(F.array(*structs))))
+                      F.inline(F.expr(f"array_compact(array({structs}))")))
             .select(*VIOLATION_COLUMNS))
 
 
 def check_not_null(df: DataFrame, table_name: str) -> DataFrame:
     """Nulls in the required columns; an empty or blank string passes."""
-    spec = spec_for(table_name)
-    cols = [c.name for c in spec.columns if c.required and c.kind != "key" and c.name in df.columns]
-    return _row_violations(df, table_name, [(F.col(c).isNull(), "not_null", c, F.lit(None)) for c in cols])
+    return _row_violations(df, table_name, ("not_null",))
 
 
 def check_enums(df: DataFrame, table_name: str) -> DataFrame:
     """Values outside their declared domain, matching ignoring case, accents and trailing
     spaces (leading spaces count); null passes."""
-    spec = spec_for(table_name)
-    entries = [(F.col(c.name).isNotNull() & enum_member(c.name, c.domain).isNull(), "enum", c.name,
-                _value_text(table_name, c.name))
-               for c in spec.columns if c.kind == "enum" and c.name in df.columns]
-    return _row_violations(df, table_name, entries)
+    return _row_violations(df, table_name, ("enum",))
 
 
 def check_types(df: DataFrame, table_name: str) -> DataFrame:
     """Text longer than its declared length (in characters), stored clock times that are not
     ``HH:mm:ss``, and JSON columns that do not parse."""
-    spec = spec_for(table_name)
-    entries = []
-    for c in spec.columns:
-        if c.name not in df.columns:
-            continue
-        value = _value_text(table_name, c.name)
-        if c.length is not None and c.type == "string":
-            entries.append((F.length(c.name) > F.lit(c.length), "length", c.name, value))
-        if c.kind == "time":
-            entries.append((F.col(c.name).isNotNull() & ~is_clock_time(c.name), "time", c.name, value))
-        if c.kind == "json" or c.json_text:
-            entries.append((F.col(c.name).isNotNull() & F.try_parse_json(c.name).isNull(), "json", c.name, value))
-    return _row_violations(df, table_name, entries)
+    return _row_violations(df, table_name, ("length", "time", "json"))
 
 
 def unique_columns(table_name: str, df: DataFrame) -> list[str]:
@@ -94,9 +118,10 @@ def check_unique(df: DataFrame, table_name: str, existing: DataFrame | None = No
     the repeated ones are joined back, so a hot value is never gathered with its rows.
     """
     key = spec_for(table_name).key
+    types = dict(df.dtypes)
     out = None
     for c in unique_columns(table_name, df):
-        is_text = dict(df.dtypes)[c] == "string"
+        is_text = types[c] == "string"
         k = fold(c) if is_text else F.col(c)
         rows = df.select(F.col(key).cast("bigint").alias("row_key"), F.col(c).cast("string").alias("value"),
                          k.alias("_k"), F.lit(1).alias("_batch")).where(F.col("_k").isNotNull())
@@ -117,56 +142,70 @@ def _references(tables, include_invoices: bool) -> list[tuple[str, str, str, str
     """(child table, column, parent stored table, rule) for every reference to check."""
     refs = []
     for name in CHECKED_TABLES:
-        df = tables[name]
+        present = set(tables[name].columns)
         spec = spec_for(name)
         for c in spec.columns:
-            if c.ref and c.name in df.columns:
+            if c.ref and c.name in present:
                 refs.append((name, c.name, STORED_NAME[c.ref], "foreign_key"))
         if include_invoices:
             for col, parent in spec.undeclared_refs:
-                if col in df.columns:
+                if col in present:
                     refs.append((name, col, STORED_NAME[parent], "undeclared_reference"))
     return refs
 
 
+def _reference_rows(tables, include_invoices: bool) -> DataFrame:
+    """Every non-null reference of every checked table as one long table:
+    (table_name, row_key, rule, column_name, parent, ref), one scan per child table."""
+    by_child: dict[str, list[tuple[str, str, str]]] = {}
+    for child, col, parent, rule in _references(tables, include_invoices):
+        by_child.setdefault(child, []).append((col, parent, rule))
+    parts = []
+    for child, refs in by_child.items():
+        key = spec_for(child).key
+        entries = ", ".join(
+            f"named_struct('rule', {_s(rule)}, 'column_name', {_s(col)}, 'parent', {_s(parent)}, "
+            f"'ref', CAST({_q(col)} AS BIGINT))" for col, parent, rule in refs)
+        parts.append(tables[child].select(
+            F.lit(child).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
+            F.inline(F.expr(f"array({entries})"))).where(F.col("ref").isNotNull()))
+    return union_all(parts)
+
+
+def union_all(parts: list[DataFrame]) -> DataFrame:
+    """Union frames of one shape by name, pairwise, so the plan is a shallow tree."""
+    while len(parts) > 1:
+        parts = [parts[i].unionByName(parts[i + 1]) if i + 1 < len(parts) else parts[i]
+                 for i in range(0, len(parts), 2)]
+    return parts[0]
+
+
 def check_foreign_keys(tables, include_invoices: bool = False) -> DataFrame:
     """References to a parent key that does not exist; a null reference passes.
 
-    All references to one parent are unpivoted into one long table. Its distinct values
-    are anti-joined with the parent's keys, and only the orphan values (few) are joined
-    back to the reference rows.
+    All references are unpivoted into one long table (one scan per child table). Its
+    distinct (parent, value) pairs are anti-joined with the parents' keys, and only the
+    orphan values, which are few, are joined back to the reference rows.
     """
-    by_parent: dict[str, list[DataFrame]] = {}
-    for child, col, parent, rule in _references(tables, include_invoices):
-        df = tables[child]
-        key = spec_for(child).key
-        by_parent.setdefault(parent, []).append(
-            df.where(F.col(col).isNotNull()).select(
-                F.lit(child).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
-                F.lit(rule).alias("rule"), F.lit(col).alias("column_name"),
-                F.col(col).cast("bigint").alias("ref")))
-    out = None
-    for parent, parts in by_parent.items():
-        refs = parts[0]
-        for p in parts[1:]:
-            refs = refs.unionByName(p)
-        parent_keys = tables[parent].select(F.col(spec_for(parent).key).cast("bigint").alias("ref"))
-        orphans = refs.select("ref").distinct().join(parent_keys, "ref", "left_anti")
-        part = refs.join(orphans, "ref", "inner").select(
-            "table_name", "row_key", "rule", "column_name", F.col("ref").cast("string").alias("value"))
-        out = part if out is None else out.unionByName(part)
-    return out
+    refs = _reference_rows(tables, include_invoices)
+    parents = sorted({p for _, _, p, _ in _references(tables, include_invoices)})
+    parent_keys = union_all([
+        tables[p].select(F.lit(p).alias("parent"), F.col(spec_for(p).key).cast("bigint").alias("ref"))
+        for p in parents])
+    orphans = refs.select("parent", "ref").distinct().join(parent_keys, ["parent", "ref"], "left_anti")
+    return refs.join(orphans, ["parent", "ref"], "inner").select(
+        "table_name", "row_key", "rule", "column_name", F.col("ref").cast("string").alias("value"))
 
 
 def all_violations(tables, names: Iterable[str] = CHECKED_TABLES, include_invoices: bool = True) -> DataFrame:
-    """Every integrity violation of every stored table, in the common shape."""
-    out = check_foreign_keys(tables, include_invoices)
+    """Every integrity violation of every stored table, in the common shape: one pass per
+    table for the row-local rules, one grouped pass per unique column, one reference job."""
+    parts = [check_foreign_keys(tables, include_invoices)]
     for name in names:
         df = tables[name]
-        for part in (check_not_null(df, name), check_enums(df, name), check_types(df, name),
-                     check_unique(df, name).drop("duplicates")):
-            out = out.unionByName(part)
-    return out
+        parts.append(_row_violations(df, name, ("not_null", "enum", "length", "time", "json")))
+        parts.append(check_unique(df, name).drop("duplicates"))
+    return union_all(parts)
 
 
 def summarize_violations(violations: DataFrame) -> DataFrame:
@@ -191,23 +230,11 @@ def restrict_delete(clients: DataFrame, children: Iterable[DataFrame], status: s
     return out.withColumn("deletable", F.col("referencing_rows") == 0)
 
 
-def validate_rows(df: DataFrame, table_name: str, row_id: str, extra: list[tuple[Column, str, str]] = ()) -> Column:
-    """An array of rule names violated by each row of a batch about to be written to
-    ``table_name`` (required, enum, length, time), plus ``extra`` (condition, rule, column)."""
-    spec = spec_for(table_name)
-    found = []
-    for c in spec.columns:
-        if c.name not in df.columns or c.kind == "key":
-            continue
-        if c.required:
-            found.append(F.when(F.col(c.name).isNull(), F.lit(f"not_null:{c.name}")))
-        if c.kind == "enum":
-            found.append(F.when(F.col(c.name).isNotNull() & enum_member(c.name, c.domain).isNull(),
-                                F.lit(f"enum:{c.name}")))
-        if c.length is not None and c.type == "string":
-            found.append(F.when(F.length(c.name) > F.lit(c.length), F.lit(f"length:{c.name}")))
-        if c.kind == "time":
-            found.append(F.when(F.col(c.name).isNotNull() & ~is_clock_time(c.name), F.lit(f"time:{c.name}")))
+def validate_rows(df: DataFrame, table_name: str, extra: list[tuple[Column, str, str]] = ()) -> Column:
+    """An array of ``rule:column`` names violated by each row of a batch about to be written
+    to ``table_name`` (required, enum, length, time), plus ``extra`` (condition, rule, column)."""
+    conds = rule_conditions(table_name, set(df.columns), ("not_null", "enum", "length", "time"))
+    found = [F.expr(f"CASE WHEN {cond} THEN {_s(rule + ':' + col)} END") for cond, rule, col in conds]
     for cond, rule, col in extra:
         found.append(F.when(cond, F.lit(f"{rule}:{col}")))
     return F.array_compact(F.array(*found)) if found else F.array().cast("array<string>")
