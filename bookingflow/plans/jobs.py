@@ -101,6 +101,10 @@ def overdue_invoices(spark: SparkSession, folder: str, as_of: str = AS_OF) -> Da
     return Q.overdue_invoices(_t(spark, folder)["client_invoices"], as_of)
 
 
+def invoice_aging(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return Q.invoice_aging(_t(spark, folder)["client_invoices"], as_of)
+
+
 def invoice_balance(spark: SparkSession, folder: str) -> DataFrame:
     return Q.invoice_balance(_t(spark, folder)["client_invoices"])
 

@@ -225,6 +225,34 @@ def overdue_invoices(invoices: DataFrame, as_of, default_terms: int = 30) -> Dat
                     F.datediff(start, "effective_due_date").alias("days_late")))
 
 
+# Age buckets of outstanding invoices: (label, lowest days past due, highest or None).
+AGING_BUCKETS = (("current", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("90+", 91, None))
+
+
+def invoice_aging(invoices: DataFrame, as_of, default_terms: int = 30) -> DataFrame:
+    """Outstanding balance of Sent or Overdue invoices per client, currency and age bucket of
+    days past the effective due date on ``as_of`` ('current' when not yet due). Balances are
+    summed within a currency only."""
+    start = _d(as_of)
+    due = F.coalesce(F.col("due_date"),
+                     F.date_add("invoice_date", F.coalesce(F.col("payment_terms"), F.lit(default_terms))))
+    late = F.datediff(start, due)
+    bucket = None
+    for name, low, high in AGING_BUCKETS:
+        cond = F.lit(True)
+        if low is not None:
+            cond = cond & (late >= low)
+        if high is not None:
+            cond = cond & (late <= high)
+        bucket = F.when(cond, name) if bucket is None else bucket.when(cond, name)
+    status = F.lower(F.rtrim(F.col("status")))
+    open_rows = (invoices.where(status.isin("sent", "overdue"))
+                 .select("client_id", "currency", bucket.alias("bucket"), balance_due().alias("balance_due"))
+                 .where((F.col("balance_due") > 0) & F.col("bucket").isNotNull()))
+    return open_rows.groupBy("client_id", "currency", "bucket").agg(
+        F.count(F.lit(1)).alias("invoices"), F.sum("balance_due").alias("balance_due"))
+
+
 def stay_nights(hotel: DataFrame) -> DataFrame:
     """The generated night count of each stay; stays whose check-out is not after check-in are
     flagged, never rejected."""
