@@ -6,6 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -59,6 +60,7 @@ def assert_same(spark_df, con, sql):
     cols = [d[0] for d in con.execute(sql).description]
     assert spark_df.columns == cols, (spark_df.columns, cols)
     got, want = rows_of_spark(spark_df), rows_of_duck(con, sql)
-    missing = [r for r in want if r not in got][:5]
-    extra = [r for r in got if r not in want][:5]
-    assert got == want, f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}"
+    if got != want:
+        g, w = Counter(got), Counter(want)
+        missing, extra = list((w - g).elements())[:5], list((g - w).elements())[:5]
+        raise AssertionError(f"{len(got)} rows vs {len(want)}; missing {missing}; extra {extra}")
