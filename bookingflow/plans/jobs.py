@@ -19,7 +19,7 @@ from bookingflow.operators import checks as C
 from bookingflow.operators import governance as G
 from bookingflow.operators import identity as I
 from bookingflow.operators import reshape as R
-from bookingflow.operators.bookings import stored_booking_frames
+from bookingflow.operators.bookings import MODEL_KINDS, stored_booking_frames
 from bookingflow.operators.ids import max_key
 from bookingflow.operators.resolve import duplicate_name_report as _duplicate_names
 from bookingflow.plans import loads as L
@@ -66,7 +66,25 @@ def client_bookings(spark: SparkSession, folder: str, client_id: int = 1, start:
 def search_bookings(spark: SparkSession, folder: str, start: str = "2025-01-01", end: str = "2025-06-30",
                     client_id: int | None = 1, traveler_id: int | None = None,
                     agent_id: int | None = None) -> DataFrame:
-    return Q.search_bookings(stored_booking_frames(_t(spark, folder)), start, end, client_id, traveler_id, agent_id)
+    """Date-range search over the stored booking tables and over any other booking table of
+    the model (group hotel, rental car, greeter, other) that the folder holds."""
+    t = _t(spark, folder)
+    frames = stored_booking_frames(t)
+    present = _listing(spark, folder)
+    for tag, kind in MODEL_KINDS.items():
+        if kind.table in present:
+            frames[tag] = t[kind.table]
+    return Q.search_bookings(frames, start, end, client_id, traveler_id, agent_id)
+
+
+def _listing(spark: SparkSession, folder: str) -> set[str]:
+    """Names of the tables in a folder on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return set()
+    return {s.getPath().getName().removesuffix(".parquet") for s in fs.listStatus(path)}
 
 
 def lookup_bookings(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookingflow.plans import reports as Q
 
@@ -71,3 +72,23 @@ def test_upcoming_filter_reaches_the_scan(spark, sf001):
     plan = jobs.upcoming_bookings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(departure_date), GreaterThanOrEqual(departure_date" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_search_covers_other_booking_tables_when_present(spark, model):
+    import tempfile
+
+    from bookingflow.plans import jobs
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    model["frames"]["Air"].withColumn("agent_id", F.lit(None).cast("bigint")).write.parquet(f"{folder}/air_tickets.parquet")
+    model["frames"]["Hotel"].withColumn("agent_id", F.lit(7).cast("bigint")).write.parquet(f"{folder}/hotel_stays.parquet")
+    model["frames"]["Chauffeur"].withColumn("agent_id", F.lit(None).cast("bigint")) \
+        .write.parquet(f"{folder}/chauffeur_rides.parquet")
+    spark.createDataFrame([(5, 1, None, None, d("03-02"), "Show")],
+                          "other_booking_id bigint, client_id bigint, traveler_id bigint, agent_id bigint, "
+                          "service_date date, service_name string") \
+        .write.parquet(f"{folder}/other_bookings.parquet")
+    got = sorted((r["booking_type"], r["booking_id"]) for r in
+                 jobs.search_bookings(spark, folder, "2025-02-01", "2025-03-31", client_id=1).collect())
+    assert got == [("Air", 1), ("Air", 2), ("Chauffeur", 1), ("Hotel", 2), ("Other", 5)]
+    got = jobs.search_bookings(spark, folder, "2025-02-01", "2025-03-31", client_id=None, agent_id=7).collect()
+    assert sorted(r["booking_id"] for r in got) == [1, 2] and {r["booking_type"] for r in got} == {"Hotel"}
