@@ -274,17 +274,22 @@ def cross_client_travelers(frames: dict[str, DataFrame], travelers: DataFrame) -
 
 
 def unbilled_bookings(frames: dict[str, DataFrame], invoices: DataFrame) -> DataFrame:
-    """Bookings with no invoice, an unknown invoice, or an invoice billed to another client."""
+    """Bookings with no invoice, an unknown invoice, or an invoice billed to another client.
+
+    Bookings without an invoice id need no lookup and are kept out of the join: a null key
+    would send all of them to one shuffle partition.
+    """
     rows = union_bookings(frames, ["booking_type", "booking_id", "client_id", "invoice_id"], kinds=STORED_KINDS)
+    missing = rows.where(F.col("invoice_id").isNull()).withColumn("reason", F.lit("no_invoice"))
     billed = invoices.select("invoice_id", F.col("client_id").alias("invoice_client_id"),
                              F.lit(True).alias("invoice_exists"))
-    reason = (F.when(F.col("invoice_id").isNull(), "no_invoice")
-              .when(F.col("invoice_exists").isNull(), "unknown_invoice")
+    reason = (F.when(F.col("invoice_exists").isNull(), "unknown_invoice")
               .when(F.col("client_id").isNotNull() & F.col("invoice_client_id").isNotNull()
                     & (F.col("client_id") != F.col("invoice_client_id")), "other_client"))
-    return (rows.join(billed, "invoice_id", "left")
-            .select("booking_type", "booking_id", "client_id", "invoice_id", reason.alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    linked = (rows.where(F.col("invoice_id").isNotNull()).join(billed, "invoice_id", "left")
+              .select("booking_type", "booking_id", "client_id", "invoice_id", reason.alias("reason"))
+              .where(F.col("reason").isNotNull()))
+    return missing.select("booking_type", "booking_id", "client_id", "invoice_id", "reason").unionByName(linked)
 
 
 def credit_usage_links(credits: DataFrame, air: DataFrame, chauffeur: DataFrame, hotel: DataFrame) -> DataFrame:

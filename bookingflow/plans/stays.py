@@ -61,7 +61,7 @@ def pipeline() -> Pipeline:
     enc = OneHotEncoder(inputCols=[f"{c}_i" for c in CATEGORICAL], outputCols=[f"{c}_v" for c in CATEGORICAL],
                         handleInvalid="keep")
     vec = VectorAssembler(inputCols=[*NUMERIC, *[f"{c}_v" for c in CATEGORICAL]], outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01,
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.05,
                             standardization=True)
     return Pipeline(stages=[*idx, enc, vec, lr])
 
