@@ -53,10 +53,20 @@ class Table:
         return [c.name for c in self.columns]
 
     def struct(self) -> T.StructType:
-        return T.StructType([
-            T.StructField(c.name, T._parse_datatype_string(c.type), not (c.required or c.kind == "key"))
-            for c in self.columns
-        ])
+        return T.StructType([T.StructField(c.name, spark_type(c.type), not (c.required or c.kind == "key"))
+                             for c in self.columns])
+
+
+_SIMPLE_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType(), "date": T.DateType(),
+                 "timestamp": T.TimestampType(), "boolean": T.BooleanType()}
+
+
+def spark_type(name: str) -> T.DataType:
+    """The Spark type of a model type name such as ``bigint`` or ``decimal(10,2)``."""
+    if name.startswith("decimal("):
+        precision, scale = (int(x) for x in name[len("decimal("):-1].split(","))
+        return T.DecimalType(precision, scale)
+    return _SIMPLE_TYPES[name]
 
 
 def key(name):
