@@ -468,8 +468,8 @@ def reconcile_migration(spark: SparkSession, folder: str, target: str | None = N
     rows = []
     for feed in L.FEEDS:
         table_name = L.FEED_TARGETS[feed]
-        work = f"{target}/_work/{feed}/stage2"
-        staged = L._read_if_exists(spark, work)
+        attempts = sorted(_listing(spark, f"{target}/_work/{feed}"))
+        staged = L._read_if_exists(spark, f"{target}/_work/{feed}/{attempts[-1]}/stage2") if attempts else None
         loaded = L._read_if_exists(spark, f"{target}/{table_name}")
         if staged is None:
             continue

@@ -129,3 +129,17 @@ def test_migrate_skips_absent_feeds_and_committed_ones(spark, parents):
     again = {r["feed"]: r for r in L.migrate(spark, exports, stored, root, "fail").collect()}
     assert again["air"]["rows_written"] == 3
     assert spark.read.parquet(f"{root}/air_bookings").count() == 3
+
+
+def test_a_failing_feed_does_not_stop_the_next(spark, parents):
+    clients, travelers = parents
+    root = fresh()
+    # Made-up hotel rows arriving as the air feed.
+    hotel = spark.createDataFrame([("Zephyr", "STONE/MIA", "x")], "client_name string, traveler_name string, Hotel string")
+    other = spark.createDataFrame([("Zephyr", "mia stone", "Tours", "x", "s", "l", "3/7/2025", "10")],
+                                  "client_name string, traveler_name string, service_type string, details string, "
+                                  "supplier string, location string, service_date string, total_rate string")
+    out = {r["feed"]: r for r in L.migrate(spark, {"travelers": None, "air": hotel, "other": other},
+                                           {"clients": clients, "travelers": travelers}, root).collect()}
+    assert out["air"]["status"] == "failed" and out["air"]["rows_written"] == 0
+    assert out["other"]["status"] == "loaded" and out["other"]["rows_written"] == 1
