@@ -107,6 +107,11 @@ def expiring_passports(spark: SparkSession, folder: str, as_of: str = AS_OF, day
     return Q.expiring_passports(_t(spark, folder)["traveler_profiles"], as_of, days)
 
 
+def trip_passport_alerts(spark: SparkSession, folder: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
+    t = _t(spark, folder)
+    return Q.trip_passport_alerts(t["air_tickets"], t["traveler_profiles"], as_of, days)
+
+
 def expiring_credits(spark: SparkSession, folder: str, as_of: str = AS_OF, days: int = 90) -> DataFrame:
     return Q.expiring_credits(_t(spark, folder)["airline_credits"], as_of, days)
 

@@ -176,6 +176,30 @@ def expiring_passports(travelers: DataFrame, as_of, days: int) -> DataFrame:
             .withColumn("days_left", F.datediff("expiration_date", start)))
 
 
+def trip_passport_alerts(air: DataFrame, travelers: DataFrame, as_of, days: int = 90,
+                         months_valid: int = 6) -> DataFrame:
+    """Air bookings departing in [as_of, as_of + days] whose traveler holds no passport valid
+    for ``months_valid`` months after the departure date, in either slot; the reason is
+    'no_passport' when neither slot has an expiration date, else 'expires_too_soon'.
+
+    The date filter runs in the air scan; only the (small) departing bookings meet the
+    traveler table, in one equi-join.
+    """
+    start = _d(as_of)
+    trips = (air.where(F.col("departure_date").between(start, F.date_add(start, days))
+                       & F.col("traveler_id").isNotNull())
+             .select("air_id", "traveler_id", "client_id", "departure_date"))
+    passports = travelers.select("traveler_id", "passport_1_expiration_date", "passport_2_expiration_date")
+    needed = F.add_months("departure_date", months_valid)
+    valid = F.coalesce(F.col("passport_1_expiration_date") >= needed, F.lit(False)) | \
+        F.coalesce(F.col("passport_2_expiration_date") >= needed, F.lit(False))
+    reason = F.when(F.col("passport_1_expiration_date").isNull() & F.col("passport_2_expiration_date").isNull(),
+                    "no_passport").otherwise("expires_too_soon")
+    return (trips.join(passports, "traveler_id", "inner").where(~valid)
+            .select("air_id", "traveler_id", "client_id", "departure_date", "passport_1_expiration_date",
+                    "passport_2_expiration_date", reason.alias("reason")))
+
+
 def _status_is(c: str, value: str):
     return F.lower(F.rtrim(F.col(c))) == F.lit(value.lower())
 
