@@ -17,12 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookingflow.functions import edge_trim
-from bookingflow.session import work_root
-
-
-def _ensure_checkpoint_dir(spark) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(work_root(spark))
+from bookingflow.session import ensure_checkpoint_dir
 
 
 def identity_links(travelers: DataFrame) -> DataFrame:
@@ -45,7 +40,7 @@ def connected_components(edges: DataFrame, node: str = "traveler_id", link: str
     Runs until no label changes; there is no round limit.
     """
     spark = edges.sparkSession
-    _ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(spark)
     edges = edges.select(F.col(node).alias("n"), F.col(link).alias("k")).checkpoint()
     labels = edges.groupBy("n").agg(F.min("n").alias("label")).checkpoint()
     while True:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from bookingflow.functions import fold, label, ticketing_name
 from bookingflow.operators.bookings import STORED_KINDS, service_date_in, union_bookings
+from bookingflow.operators.sequence import number_within
 
 ACTIVE = "Active"
 
@@ -352,15 +353,14 @@ def monthly_booking_counts(frames: dict[str, DataFrame]) -> DataFrame:
 def traveler_itinerary(frames: dict[str, DataFrame]) -> DataFrame:
     """Every traveler's bookings as one numbered timeline (dates ascending, nulls last).
 
-    The window is partitioned by traveler, so each traveler's timeline is numbered in one
-    task and travelers spread over all tasks.
+    Numbering is range-partitioned on (traveler, date, type, id), so a traveler with very
+    many bookings is split across tasks instead of being numbered in one.
     """
     rows = union_bookings(frames, ["traveler_id", "booking_type", "booking_id", "service_date", "client_id"],
                           kinds=STORED_KINDS, where=lambda k: F.col(k.traveler).isNotNull())
-    w = Window.partitionBy("traveler_id").orderBy(F.col("service_date").asc_nulls_last(), "booking_type",
-                                                  "booking_id")
-    return rows.select("traveler_id", F.row_number().over(w).alias("seq"), "booking_type", "booking_id",
-                       "service_date", "client_id")
+    numbered = number_within(rows, ["traveler_id"], [F.col("service_date").asc_nulls_last(), "booking_type",
+                                                     "booking_id"])
+    return numbered.select("traveler_id", "seq", "booking_type", "booking_id", "service_date", "client_id")
 
 
 def agent_booking_counts(frames: dict[str, DataFrame], users: DataFrame) -> DataFrame:

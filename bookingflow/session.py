@@ -20,6 +20,12 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the work root when the context has no folder yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_root(spark))
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/bookingflow/{name}-{uuid.uuid4().hex[:12]}"

@@ -33,6 +33,7 @@ def test_client_summary_aggregates_children_before_joining(spark, sf001):
     assert optimized.count("Aggregate [client_id#") >= 3
 
 
-def test_itinerary_window_is_partitioned_by_traveler(spark, sf001):
+def test_itinerary_numbering_needs_no_window_per_traveler(spark, sf001):
+    # The rows are range-split and checkpointed; what remains is a join with per-slice offsets.
     text = plan(jobs.traveler_itinerary(spark, sf001))
-    assert "Window [row_number()" in text and "windowspecdefinition(traveler_id" in text
+    assert "row_number()" not in text and "ExistingRDD" in text
