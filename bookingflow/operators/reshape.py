@@ -77,14 +77,24 @@ def json_id_list(c):
     return F.transform(ints, lambda x: x.try_cast("bigint"))
 
 
+def json_text_list(c):
+    """A JSON array text read as a list of non-null element texts; null or invalid gives []."""
+    items = F.coalesce(F.from_json(c, "array<string>"), F.array().cast("array<string>"))
+    return F.filter(items, lambda x: x.isNotNull())
+
+
 def explode_json_lists(df: DataFrame, id_col: str, list_col: str, primary_col: str | None = None,
-                       element: str = "traveler_id") -> DataFrame:
-    """One row per distinct (row, id) among the primary id (when not null) and the ids in the
-    row's JSON list, flagged when the id is the primary one."""
-    ids = json_id_list(F.col(list_col))
+                       element: str = "traveler_id", ids: bool = True) -> DataFrame:
+    """One row per distinct (row, element) among the primary element (when not null) and the
+    elements of the row's JSON list, flagged when it is the primary one.
+
+    With ``ids`` the elements are ids (integers, or strings holding decimal integers; others
+    are skipped); without, they are the element texts, such as e-mail recipients."""
+    items = json_id_list(F.col(list_col)) if ids else json_text_list(F.col(list_col))
     if primary_col:
-        ids = F.concat(F.array(F.col(primary_col).cast("bigint")), ids)
-    members = F.array_distinct(F.filter(ids, lambda x: x.isNotNull()))
-    out = df.select(id_col, *( [primary_col] if primary_col else []), F.explode(members).alias(element))
+        primary = F.col(primary_col).cast("bigint" if ids else "string")
+        items = F.concat(F.array(primary), items)
+    members = F.array_distinct(F.filter(items, lambda x: x.isNotNull()))
+    out = df.select(id_col, *([primary_col] if primary_col else []), F.explode(members).alias(element))
     flag = (F.col(element) == F.col(primary_col)) if primary_col else F.lit(False)
     return out.select(id_col, element, F.coalesce(flag, F.lit(False)).alias("is_primary"))
