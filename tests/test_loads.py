@@ -143,3 +143,18 @@ def test_a_failing_feed_does_not_stop_the_next(spark, parents):
                                            {"clients": clients, "travelers": travelers}, root).collect()}
     assert out["air"]["status"] == "failed" and out["air"]["rows_written"] == 0
     assert out["other"]["status"] == "loaded" and out["other"]["rows_written"] == 1
+
+
+def test_table_load_drops_blank_rows_and_applies_defaults(spark):
+    clients = spark.createDataFrame([(5, "Zephyr")], "cid bigint, name string")
+    # Made-up client export rows, one of them blank.
+    raw = spark.createDataFrame([("Echo", "band ", "12.5", "3"), (None, None, None, None), ("Fox", "Choir", "x", None)],
+                                "name string, type string, air_domestic_tf string, net_terms string")
+    root = fresh()
+    out = L.load_feed(spark, "clients", raw, lambda df: L.conform_table(df, "clients", {"clients": clients}),
+                      "clients", root, f"{root}/_work", "quarantine", 5)
+    rows = {r["name"]: r for r in out.batch.collect()}
+    assert (out.rows_read, out.rows_blank, out.rows_rejected, out.rows_written) == (3, 1, 1, 1)
+    assert rows["Echo"]["type"] == "Band" and rows["Echo"]["status"] == "Active" and rows["Echo"]["net_terms"] == 3
+    assert str(rows["Echo"]["air_domestic_tf"]) == "12.50" and rows["Fox"]["net_terms"] is None
+    assert sorted(r["cid"] for r in rows.values()) == [6, 7]
