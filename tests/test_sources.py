@@ -76,3 +76,16 @@ def test_top_routes_keep_ties(spark):
                                  "departure_city string, arrival_city string")
     got = sorted(tuple(r) for r in Q.top_routes(segs, 2).collect())
     assert got == [("A", "B", 3, 1), ("A", "C", 2, 2), ("B", "C", 2, 2)]
+
+
+def test_scan_and_append(spark, sf001):
+    from bookingflow.model import spec_for
+    from bookingflow.sources.tables import append_table, scan_table
+    t = Tables(spark, sf001)
+    out = fresh() + "/users"
+    assert append_table(t["agency_users"].limit(0), out) == 0 and not os.path.exists(out)
+    append_table(t["agency_users"], out)
+    append_table(t["agency_users"], out)
+    got = scan_table(spark, out, ["id", "email"], spec_for("users"))
+    assert got.count() == 2 * t["agency_users"].count() and got.columns == ["id", "email"]
+    assert dict(scan_table(spark, out, table=spec_for("users")).dtypes)["reset_token"] == "string"
