@@ -22,6 +22,17 @@ def _d(value):
     return F.lit(value).cast("date")
 
 
+def filter_upcoming(date_col: str, as_of, days: int = 30):
+    """Condition: ``date_col`` lies in [as_of, as_of + days], both ends included (days + 1 dates)."""
+    start = _d(as_of)
+    return F.col(date_col).between(start, F.date_add(start, days))
+
+
+def filter_client_range(date_col: str, client_id, start, end):
+    """Condition: the row belongs to ``client_id`` and ``date_col`` lies in [start, end]."""
+    return (F.col("client_id") == F.lit(client_id)) & F.col(date_col).between(_d(start), _d(end))
+
+
 def agent_names(users: DataFrame) -> DataFrame:
     """User id with the label ``first last`` (null when a part is null)."""
     return users.select(F.col("id").alias("user_id"), label(["first_name", "last_name"], " ").alias("agent_name"))
@@ -66,10 +77,9 @@ def upcoming_rows(frames: dict[str, DataFrame], clients: DataFrame, travelers: D
                   extra: tuple[str, ...] = ()) -> DataFrame:
     """Air, transient-hotel and chauffeur bookings whose service date lies in
     [as_of, as_of + days], any status, each matched to its client and traveler."""
-    start = _d(as_of)
-    window = lambda k: F.col(k.date).between(start, F.date_add(start, days))
     rows = union_bookings(frames, ["booking_type", "booking_id", "service_date", "client_id", "traveler_id",
-                                   "details", "confirmation"], kinds=STORED_KINDS, where=window)
+                                   "details", "confirmation"], kinds=STORED_KINDS,
+                          where=lambda k: filter_upcoming(k.date, as_of, days))
     client_names = clients.select(F.col("cid").alias("client_id"), F.col("name").alias("client_name"))
     traveler_names = travelers.select(
         "traveler_id", ticketing_name("last_name", "first_name", "middle_name").alias("traveler_name"))
@@ -92,9 +102,8 @@ def upcoming_bookings(frames, clients, travelers, as_of, days: int = 30) -> Data
 def client_bookings(frames: dict[str, DataFrame], client_id: int, start, end) -> DataFrame:
     """One client's air, hotel and chauffeur bookings in [start, end], ordered by date; no
     joins, so bookings of unknown travelers stay."""
-    in_range = service_date_in(start, end)
     rows = union_bookings(frames, ["booking_type", "booking_id", "service_date", "details"], kinds=STORED_KINDS,
-                          where=lambda k: (F.col("client_id") == F.lit(client_id)) & in_range(k))
+                          where=lambda k: filter_client_range(k.date, client_id, start, end))
     return (rows.select(F.col("booking_type").alias("type"), F.col("booking_id").alias("id"),
                         F.col("service_date").alias("date"), "details")
             .orderBy("date"))
