@@ -215,19 +215,40 @@ def summarize_violations(violations: DataFrame) -> DataFrame:
         F.min("row_key").alias("example_key"))
 
 
+def restrict_delete_keys(keys: DataFrame, references: Iterable[DataFrame], key: str = "key") -> DataFrame:
+    """Split keys proposed for deletion into deletable ones and ones still referenced.
+
+    ``keys`` has one column ``key``; each frame in ``references`` has one column ``ref``
+    holding a reference to that key (every child row counts). The references are semi-joined
+    to the proposed keys first and then counted per key, so only rows that block a deletion
+    are aggregated. Deletes nothing.
+    """
+    refs = None
+    for r in references:
+        part = r.select(F.col("ref").alias(key)).where(F.col(key).isNotNull())
+        refs = part if refs is None else refs.unionByName(part)
+    counts = (refs.join(keys, key, "left_semi")
+              .groupBy(key).agg(F.count(F.lit(1)).alias("referencing_rows")))
+    out = keys.join(counts, key, "left").select(
+        key, F.coalesce(F.col("referencing_rows"), F.lit(0)).cast("bigint").alias("referencing_rows"))
+    return out.withColumn("deletable", F.col("referencing_rows") == 0)
+
+
 def restrict_delete(clients: DataFrame, children: Iterable[DataFrame], status: str = "Former") -> DataFrame:
     """Split the clients proposed for deletion (status ``Former``, ignoring case and trailing
     spaces) into deletable ones and ones still referenced by child rows. Deletes nothing."""
     targets = clients.where(F.lower(F.rtrim("status")) == F.lit(status.lower())).select("cid")
-    refs = None
-    for child in children:
-        part = child.select(F.col("client_id").alias("cid")).where(F.col("cid").isNotNull())
-        refs = part if refs is None else refs.unionByName(part)
-    counts = (refs.join(targets, "cid", "left_semi")
-              .groupBy("cid").agg(F.count(F.lit(1)).alias("referencing_rows")))
-    out = targets.join(counts, "cid", "left").select(
-        "cid", F.coalesce(F.col("referencing_rows"), F.lit(0)).cast("bigint").alias("referencing_rows"))
-    return out.withColumn("deletable", F.col("referencing_rows") == 0)
+    return restrict_delete_keys(targets, [c.select(F.col("client_id").alias("ref")) for c in children], "cid")
+
+
+def restrict_delete_travelers(travelers_to_delete: DataFrame, tables) -> DataFrame:
+    """Split traveler ids (column ``traveler_id``) proposed for deletion into deletable ones and
+    ones still referenced by air bookings, hotel stays, chauffeur rides or credits."""
+    refs = [tables["air_tickets"].select(F.col("traveler_id").alias("ref")),
+            tables["hotel_stays"].select(F.col("traveler_id").alias("ref")),
+            tables["chauffeur_rides"].select(F.col("primary_traveler_id").alias("ref")),
+            tables["airline_credits"].select(F.col("traveler_id").alias("ref"))]
+    return restrict_delete_keys(travelers_to_delete.select("traveler_id"), refs, "traveler_id")
 
 
 def validate_rows(df: DataFrame, table_name: str, extra: list[tuple[Column, str, str]] = ()) -> Column:

@@ -89,3 +89,15 @@ def test_scan_and_append(spark, sf001):
     got = scan_table(spark, out, ["id", "email"], spec_for("users"))
     assert got.count() == 2 * t["agency_users"].count() and got.columns == ["id", "email"]
     assert dict(scan_table(spark, out, table=spec_for("users")).dtypes)["reset_token"] == "string"
+
+
+def test_restrict_delete_travelers_counts_every_reference(spark, sf001):
+    from bookingflow.operators.checks import restrict_delete_travelers
+    t = Tables(spark, sf001)
+    proposed = t["traveler_profiles"].select("traveler_id")
+    got = {r["traveler_id"]: r["referencing_rows"] for r in restrict_delete_travelers(proposed, t).collect()}
+    want = Counter()
+    for table, col in (("air_tickets", "traveler_id"), ("hotel_stays", "traveler_id"),
+                       ("chauffeur_rides", "primary_traveler_id"), ("airline_credits", "traveler_id")):
+        want.update(r[0] for r in t[table].select(col).collect() if r[0] in got)
+    assert got == {k: want.get(k, 0) for k in got}
