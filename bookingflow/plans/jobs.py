@@ -338,6 +338,16 @@ def repoint_duplicate_travelers(spark: SparkSession, folder: str, out: str | Non
     return I.repoint_rows(frames, clusters)
 
 
+def restrict_delete_travelers(spark: SparkSession, folder: str) -> DataFrame:
+    """The duplicate traveler profiles (every cluster member but its survivor), split into
+    those no booking or credit references, which can be deleted outright, and those that
+    must be repointed first."""
+    t = _t(spark, folder)
+    clusters = I.traveler_identity_clusters(t["traveler_profiles"])
+    duplicates = clusters.where(F.col("traveler_id") != F.col("cluster_id")).select("traveler_id")
+    return C.restrict_delete_travelers(duplicates, t)
+
+
 # --- loads -----------------------------------------------------------------------------
 
 

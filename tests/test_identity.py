@@ -53,3 +53,14 @@ def test_clusters_match_union_find(spark):
     got = {r["traveler_id"]: (r["cluster_id"], r["cluster_size"], r["clients"])
            for r in traveler_identity_clusters(df).collect()}
     assert got == brute(rows)
+
+
+def test_duplicate_profiles_to_delete_agree_with_repointing(spark, sf001):
+    from bookingflow.plans import jobs
+    verdicts = {r["traveler_id"]: r for r in jobs.restrict_delete_travelers(spark, sf001).collect()}
+    moves = jobs.repoint_duplicate_travelers(spark, sf001)
+    referenced = {}
+    for r in moves.collect():
+        referenced[r["old_traveler_id"]] = referenced.get(r["old_traveler_id"], 0) + 1
+    assert {k: v["referencing_rows"] for k, v in verdicts.items()} == {k: referenced.get(k, 0) for k in verdicts}
+    assert all(v["deletable"] == (v["referencing_rows"] == 0) for v in verdicts.values())
