@@ -112,8 +112,12 @@ def judge_quality(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
 
 
 def keep_good_documents(docs: DataFrame, thresholds=THRESHOLDS) -> DataFrame:
-    """The documents that pass every rule, with their own columns unchanged."""
-    return judge_quality(docs, thresholds).where("kept").select("row.*")
+    """The documents that pass every rule, with their own columns unchanged.
+
+    Reading the row's number keeps the filter above the projection. Pushed below it, the filter would repeat
+    every statistic's expression inside every other, which the optimizer does not finish."""
+    judged = judge_quality(docs, thresholds).select("row", "kept", F.monotonically_increasing_id().alias("place"))
+    return judged.where("kept and place >= 0").select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
