@@ -44,7 +44,7 @@ def parse_time(c, formats=TIME_FORMATS) -> Column:
 
 
 # Stored clock time: exactly HH:mm:ss with hours 00-23 and minutes and seconds 00-59.
-CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+CLOCK_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$" "(?!\n)"
 
 
 def is_clock_time(c) -> Column:
@@ -72,3 +72,14 @@ def parse_money(c, type_: str = "decimal(10,2)") -> Column:
 def parse_flag(c) -> Column:
     """True only when the lower-cased text is exactly ``true``; null gives false."""
     return F.lower(_c(c)).eqNullSafe(F.lit("true"))
+
+
+#: SQL test of a text being one whole JSON value. Spark's parsers ignore what follows the first value; wrapped
+#: in brackets and as an object's member, such text no longer parses or counts as more than one element.
+STRICT_JSON = ("coalesce(json_array_length(concat('[', {0}, ']')) = 1 AND try_parse_json(concat('[', {0}, ']')) IS NOT NULL "
+               "AND try_parse_json(concat('{{\"v\":', {0}, '}}')) IS NOT NULL, false)")
+
+
+def valid_json(name: str) -> Column:
+    """The named text column where it holds exactly one valid JSON value, else null."""
+    return F.expr(f"CASE WHEN {STRICT_JSON.format(f'`{name}`')} THEN `{name}` END")

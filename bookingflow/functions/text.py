@@ -75,12 +75,12 @@ def label(parts: Iterable, sep: str) -> Column:
 
 
 def enum_member(c, domain: Iterable[str]) -> Column:
-    """The declared spelling of the domain member that ``c`` matches ignoring case, accents
-    and trailing spaces; null when it matches none (or is null)."""
+    """The declared spelling of the domain member that ``c`` matches ignoring case and
+    trailing spaces; null when it matches none (or is null)."""
     col = _c(c)
     expr = None
     for member in domain:
-        hit = fold(col) == F.lit(member)
+        hit = F.lower(F.rtrim(col)) == F.lit(member.lower())
         expr = F.when(hit, F.lit(member)) if expr is None else expr.when(hit, F.lit(member))
     return expr
 

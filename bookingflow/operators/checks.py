@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from bookingflow.functions import fold
 from bookingflow.functions.text import FOLDED
-from bookingflow.functions.parse import CLOCK_TIME
+from bookingflow.functions.parse import CLOCK_TIME, STRICT_JSON
 from bookingflow.model import CHECKED_TABLES, STORED_NAME, spec_for
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule", "column_name", "value")
@@ -65,7 +65,7 @@ def rule_conditions(table_name: str, present, rules=("not_null", "enum", "length
         if "time" in rules and c.kind == "time":
             out.append((f"({q} IS NOT NULL AND NOT {q} RLIKE {_s(CLOCK_TIME)})", "time", c.name))
         if "json" in rules and (c.kind == "json" or c.json_text):
-            out.append((f"({q} IS NOT NULL AND try_parse_json({q}) IS NULL)", "json", c.name))
+            out.append((f"({q} IS NOT NULL AND NOT {STRICT_JSON.format(q)})", "json", c.name))
     return out
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookingflow.functions.parse import valid_json
 from bookingflow.model import CLIENT_PROGRAMS
 
 SEGMENT_FIELDS = ("airline", "flight_number", "departure_city", "departure_time", "arrival_city", "arrival_time")
@@ -69,17 +70,23 @@ def unpivot_profile_groups(travelers: DataFrame, clients: DataFrame) -> DataFram
     return traveler_profile_slots(travelers).unionByName(client_profile_slots(clients))
 
 
-def json_id_list(c):
-    """A JSON array text read as a list of ids: integer elements and strings holding decimal
+def json_id_list(name: str):
+    """A JSON array text column read as a list of ids: integer elements and strings holding decimal
     integers count, anything else is skipped; null or invalid JSON gives an empty list."""
-    items = F.coalesce(F.from_json(c, "array<string>"), F.array().cast("array<string>"))
-    ints = F.filter(items, lambda x: x.rlike(r"^-?[0-9]+$"))
+    ints = F.filter(json_text_list(name), lambda x: x.rlike(r"^-?[0-9]+$"))
     return F.transform(ints, lambda x: x.try_cast("bigint"))
 
 
-def json_text_list(c):
-    """A JSON array text read as a list of non-null element texts; null or invalid gives []."""
-    items = F.coalesce(F.from_json(c, "array<string>"), F.array().cast("array<string>"))
+def json_integers(name: str):
+    """The unquoted integers of a JSON array text column; null or invalid JSON gives an empty list."""
+    items = F.try_variant_get(F.try_parse_json(valid_json(name)), "$", "array<variant>")
+    ints = F.filter(items, lambda x: F.schema_of_variant(x) == "BIGINT")
+    return F.coalesce(F.transform(ints, lambda x: x.cast("bigint")), F.array().cast("array<bigint>"))
+
+
+def json_text_list(name: str):
+    """A JSON array text column read as a list of non-null element texts; null or invalid gives []."""
+    items = F.coalesce(F.from_json(valid_json(name), "array<string>"), F.array().cast("array<string>"))
     return F.filter(items, lambda x: x.isNotNull())
 
 
@@ -90,7 +97,7 @@ def explode_json_lists(df: DataFrame, id_col: str, list_col: str, primary_col: s
 
     With ``ids`` the elements are ids (integers, or strings holding decimal integers; others
     are skipped); without, they are the element texts, such as e-mail recipients."""
-    items = json_id_list(F.col(list_col)) if ids else json_text_list(F.col(list_col))
+    items = json_id_list(list_col) if ids else json_text_list(list_col)
     if primary_col:
         primary = F.col(primary_col).cast("bigint" if ids else "string")
         items = F.concat(F.array(primary), items)

@@ -188,7 +188,7 @@ def expiring_passports(travelers: DataFrame, as_of, days: int) -> DataFrame:
 
 def trip_passport_alerts(air: DataFrame, travelers: DataFrame, as_of, days: int = 90,
                          months_valid: int = 6) -> DataFrame:
-    """Air bookings departing in [as_of, as_of + days] whose traveler holds no passport valid
+    """Air bookings, neither voided nor refunded, departing in [as_of, as_of + days] whose traveler holds no passport valid
     for ``months_valid`` months after the departure date, in either slot; the reason is
     'no_passport' when neither slot has an expiration date, else 'expires_too_soon'.
 
@@ -196,7 +196,8 @@ def trip_passport_alerts(air: DataFrame, travelers: DataFrame, as_of, days: int
     traveler table, in one equi-join.
     """
     start = _d(as_of)
-    trips = (air.where(F.col("departure_date").between(start, F.date_add(start, days))
+    void = F.lower(F.rtrim("ticket_status")).isin("voided", "refunded")
+    trips = (air.where(F.col("departure_date").between(start, F.date_add(start, days)) & ~F.coalesce(void, F.lit(False))
                        & F.col("traveler_id").isNotNull())
              .select("air_id", "traveler_id", "client_id", "departure_date"))
     passports = travelers.select("traveler_id", "passport_1_expiration_date", "passport_2_expiration_date")
@@ -405,12 +406,12 @@ def top_routes(segments: DataFrame, top: int = 20) -> DataFrame:
 
 
 def approx_client_counts(clients: DataFrame, travelers: DataFrame, air: DataFrame, hotel: DataFrame,
-                         rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct travelers, air bookings and hotel stays per client (HyperLogLog++,
-    relative standard deviation ``rsd``); a client with no child rows gets exactly 0."""
+                         precision: int = 14) -> DataFrame:
+    """Estimated distinct travelers, air bookings and hotel stays per client (HyperLogLog sketches of
+    2^``precision`` buckets, which stay small for small clients); no child rows give exactly 0."""
     def est(child, id_col, name):
         return (child.where(F.col("client_id").isNotNull()).groupBy("client_id")
-                .agg(F.approx_count_distinct(id_col, rsd).alias(name))
+                .agg(F.hll_sketch_estimate(F.hll_sketch_agg(id_col, precision)).alias(name))
                 .withColumnRenamed("client_id", "cid"))
     out = clients.select("cid")
     for part in (est(travelers, "traveler_id", "approx_travelers"), est(air, "air_id", "approx_air_bookings"),

@@ -54,3 +54,26 @@ def test_enum_matching_ignores_case_accents_and_trailing_spaces(spark):
     domain = spec_for("travelers").column("type_vip_management_crew").domain
     got = one(spark, ["vip", "VIP  ", " vip", "Roadie", "", None], lambda c: enum_member(c, domain))
     assert got == ["VIP", "VIP", None, None, None, None]
+
+
+def test_only_whole_json_values_and_clock_times_are_valid(spark):
+    from bookingflow.functions.parse import is_clock_time, valid_json
+    texts = {"[1]": True, '{"a": 1}': True, "[1] x": False, "[1], [2]": False, '{"a": 1} junk': False, "": False, "[1": False,
+             ' "x" ': True, "1]": False}
+    found = spark.createDataFrame([(t,) for t in texts], "v string").select("v", valid_json("v").isNotNull()).collect()
+    assert dict(map(tuple, found)) == texts
+    times = {"09:05:00": True, "09:05:00\n": False, "25:00:00": False}
+    found = spark.createDataFrame([(t,) for t in times], "v string").select("v", is_clock_time("v")).collect()
+    assert dict(map(tuple, found)) == times
+
+
+def test_travelers_carry_every_column_of_their_table(spark):
+    from bookingflow.plans.loads import conform_travelers
+    # Made-up traveler and client.
+    raw = spark.createDataFrame([("Band", "Mia", "Stone", "X1", "1/2/2030", "AM")],
+                                "client_name string, first_name string, last_name string, passport_2_number string, "
+                                "passport_2_expiration_date string, car5_brand string")
+    clients = spark.createDataFrame([(1, "Band")], "cid bigint, name string")
+    row = conform_travelers(raw, clients).first()
+    assert (row.full_name, row.passport_2_number, str(row.passport_2_expiration_date), row.car5_brand) == \
+        ("STONE/MIA", "X1", "2030-01-02", "AM")

@@ -64,13 +64,14 @@ def test_insert_and_delete_rows(spark):
 
 
 def test_access_lists(spark):
-    # Made-up users: an admin, an agent with a repeated and a quoted id, an invalid list and an inactive user.
+    # Made-up users: an admin, an agent with a repeated and a quoted id, invalid lists and an inactive user.
     users = spark.createDataFrame(
         [(1, "Admin ", "[]", True), (2, "agent", '[5, 5, "6", 1.5, "x"]', True), (3, "agent", "[5,", True),
-         (4, "agent", "[5]", None)], "id bigint, role string, clients_access_to string, is_active boolean")
+         (4, "agent", "[5]", None), (5, "agent", "[5]]", True), (6, "agent", "[5, 6] x", True), (7, "agent", "['5']", True),
+         (8, "agent", "5", True), (9, None, " [7] ", True), (10, "agent", '["5"]', True), (11, "agent", "[5], [6]", True)], "id bigint, role string, clients_access_to string, is_active boolean")
     rows = spark.createDataFrame([(10, 5), (11, 6), (12, None), (13, 7)], "air_id bigint, client_id bigint")
     got = sorted(tuple(r) for r in G.visible_rows(rows, users, ["air_id"]).collect())
-    assert got == [(1, 10, 5), (1, 11, 6), (1, 12, None), (1, 13, 7), (2, 10, 5), (2, 11, 6)]
+    assert got == [(1, 10, 5), (1, 11, 6), (1, 12, None), (1, 13, 7), (2, 10, 5), (9, 13, 7)]
 
 
 def test_json_lists_of_ids_and_of_recipients(spark):
