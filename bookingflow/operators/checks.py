@@ -160,16 +160,27 @@ def _reference_rows(tables, include_invoices: bool) -> DataFrame:
     by_child: dict[str, list[tuple[str, str, str]]] = {}
     for child, col, parent, rule in _references(tables, include_invoices):
         by_child.setdefault(child, []).append((col, parent, rule))
-    parts = []
-    for child, refs in by_child.items():
-        key = spec_for(child).key
-        entries = ", ".join(
-            f"named_struct('rule', {_s(rule)}, 'column_name', {_s(col)}, 'parent', {_s(parent)}, "
-            f"'ref', CAST({_q(col)} AS BIGINT))" for col, parent, rule in refs)
-        parts.append(tables[child].select(
-            F.lit(child).alias("table_name"), F.col(key).cast("bigint").alias("row_key"),
-            F.inline(F.expr(f"array({entries})"))).where(F.col("ref").isNotNull()))
-    return union_all(parts)
+    return union_all([_referring_rows(tables[child], child, refs) for child, refs in by_child.items()])
+
+
+def _referring_rows(df: DataFrame, child: str, refs: list[tuple[str, str, str]]) -> DataFrame:
+    """The non-null references of one table, unpivoted; ``refs`` lists (column, parent, rule)."""
+    entries = ", ".join(
+        f"named_struct('rule', {_s(rule)}, 'column_name', {_s(col)}, 'parent', {_s(parent)}, "
+        f"'ref', CAST({_q(col)} AS BIGINT))" for col, parent, rule in refs)
+    return df.select(
+        F.lit(child).alias("table_name"), F.col(spec_for(child).key).cast("bigint").alias("row_key"),
+        F.inline(F.expr(f"array({entries})"))).where(F.col("ref").isNotNull())
+
+
+def _orphan_rows(refs: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """The referring rows whose parent key does not exist. The distinct values are compared with the
+    parents' keys, and only the orphan values, which are few, are joined back."""
+    keys = union_all([df.select(F.lit(p).alias("parent"), F.col(spec_for(p).key).cast("bigint").alias("ref"))
+                      for p, df in parents.items()])
+    orphans = refs.select("parent", "ref").distinct().join(keys, ["parent", "ref"], "left_anti")
+    return refs.join(orphans, ["parent", "ref"], "inner").select(
+        "table_name", "row_key", "rule", "column_name", F.col("ref").cast("string").alias("value"))
 
 
 def union_all(parts: list[DataFrame]) -> DataFrame:
@@ -183,18 +194,10 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 def check_foreign_keys(tables, include_invoices: bool = False) -> DataFrame:
     """References to a parent key that does not exist; a null reference passes.
 
-    All references are unpivoted into one long table (one scan per child table). Its
-    distinct (parent, value) pairs are anti-joined with the parents' keys, and only the
-    orphan values, which are few, are joined back to the reference rows.
+    All references are unpivoted into one long table, one scan per child table.
     """
-    refs = _reference_rows(tables, include_invoices)
     parents = sorted({p for _, _, p, _ in _references(tables, include_invoices)})
-    parent_keys = union_all([
-        tables[p].select(F.lit(p).alias("parent"), F.col(spec_for(p).key).cast("bigint").alias("ref"))
-        for p in parents])
-    orphans = refs.select("parent", "ref").distinct().join(parent_keys, ["parent", "ref"], "left_anti")
-    return refs.join(orphans, ["parent", "ref"], "inner").select(
-        "table_name", "row_key", "rule", "column_name", F.col("ref").cast("string").alias("value"))
+    return _orphan_rows(_reference_rows(tables, include_invoices), {p: tables[p] for p in parents})
 
 
 def all_violations(tables, names: Iterable[str] = CHECKED_TABLES, include_invoices: bool = True) -> DataFrame:
@@ -251,10 +254,29 @@ def restrict_delete_travelers(travelers_to_delete: DataFrame, tables) -> DataFra
     return restrict_delete_keys(travelers_to_delete.select("traveler_id"), refs, "traveler_id")
 
 
+def check_batch(batch: DataFrame, table_name: str, stored: dict[str, DataFrame]) -> DataFrame | None:
+    """Rules that a numbered batch for ``table_name`` breaks only in view of other rows, as (``row_key``,
+    ``found``), an array of ``rule:column``: references that no stored parent holds, and unique values
+    repeated within the batch or by a stored row. ``stored`` maps model tables to their stored rows; a
+    parent that it lacks is not checked. None where the table has no such rule."""
+    spec = spec_for(table_name)
+    refs = [(c.name, c.ref, "foreign_key") for c in spec.columns
+            if c.ref and c.ref in stored and c.name in batch.columns]
+    parts = []
+    if refs:
+        parts.append(_orphan_rows(_referring_rows(batch, table_name, refs), {p: stored[p] for _, p, _ in refs}))
+    if any(c in batch.columns for c in spec.unique):
+        parts.append(check_unique(batch, table_name, stored.get(table_name)).drop("duplicates"))
+    if not parts:
+        return None
+    return union_all(parts).groupBy("row_key").agg(
+        F.sort_array(F.collect_set(F.concat_ws(":", "rule", "column_name"))).alias("found"))
+
+
 def validate_rows(df: DataFrame, table_name: str, extra: list[tuple[Column, str, str]] = ()) -> Column:
     """An array of ``rule:column`` names violated by each row of a batch about to be written
-    to ``table_name`` (required, enum, length, time), plus ``extra`` (condition, rule, column)."""
-    conds = rule_conditions(table_name, set(df.columns), ("not_null", "enum", "length", "time"))
+    to ``table_name`` (required, enum, length, time, JSON), plus ``extra`` (condition, rule, column)."""
+    conds = rule_conditions(table_name, set(df.columns), ("not_null", "enum", "length", "time", "json"))
     found = [F.expr(f"CASE WHEN {cond} THEN {_s(rule + ':' + col)} END") for cond, rule, col in conds]
     for cond, rule, col in extra:
         found.append(F.when(cond, F.lit(f"{rule}:{col}")))

@@ -8,13 +8,11 @@ write (loads, snapshots, streams) write under a fresh folder below the session's
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookingflow.functions import edge_trim
-from bookingflow.model import CHECKED_TABLES
+from bookingflow.model import CHECKED_TABLES, STORED_NAME, spec_for
 from bookingflow.operators import checks as C
 from bookingflow.operators import governance as G
 from bookingflow.operators import identity as I
@@ -25,9 +23,9 @@ from bookingflow.operators.resolve import duplicate_name_report as _duplicate_na
 from bookingflow.plans import loads as L
 from bookingflow.plans import reports as Q
 from bookingflow.plans.stays import score_confirmed_stays
-from bookingflow.session import Tables, fresh_path
+from bookingflow.session import Tables, fresh_path, read_if_exists
 from bookingflow.sources.exports import duplicate_export_rows as _duplicate_rows
-from bookingflow.sources.exports import null_na_tokens
+from bookingflow.sources.exports import is_blank, null_na_tokens
 from bookingflow.sources.tables import write_date_clustered as _write_clustered
 from bookingflow.streaming import air as SA
 from bookingflow.streaming import change_log as SL
@@ -40,8 +38,10 @@ def _t(spark, folder) -> Tables:
     return Tables(spark, folder)
 
 
-def _export(t: Tables, name: str) -> DataFrame:
-    return null_na_tokens(t[name])
+def _export(t: Tables, name: str) -> DataFrame | None:
+    """A folder's export with NA tokens as null, or None where there is none."""
+    raw = t.get(name)
+    return None if raw is None else null_na_tokens(raw)
 
 
 # --- reports -------------------------------------------------------------------------
@@ -301,12 +301,11 @@ def audit_history(spark: SparkSession, folder: str) -> DataFrame:
     return G.audit_history(_t(spark, folder)["change_log"])
 
 
-def protect_sensitive_columns(spark: SparkSession, folder: str, mode: str = "encrypt",
-                              key: bytes | str | None = None) -> DataFrame:
-    """Clients' card columns encrypted with the caller's key (a fresh random key when none is
-    given, so clear values never leave the job) or masked."""
+def protect_sensitive_columns(spark: SparkSession, folder: str, key: bytes | str | None = None,
+                              mode: str = "encrypt") -> DataFrame:
+    """Clients' card columns encrypted with the caller's key, which ``encrypt`` requires, or masked."""
     if mode == "encrypt" and key is None:
-        key = os.urandom(32)
+        raise ValueError("encrypting needs a key, or nobody could read the columns again")
     return G.protect_client_cards(_t(spark, folder)["client_accounts"], mode, key)
 
 
@@ -351,13 +350,13 @@ def restrict_delete_travelers(spark: SparkSession, folder: str) -> DataFrame:
 # --- loads -----------------------------------------------------------------------------
 
 
-def _load(spark, folder, feed, table_name, conform, on_error, id_base, target=None, post_checks=None,
+def _load(spark, folder, feed, table_name, conform, on_error, id_base, target=None, stored=None,
           raw: DataFrame | None = None):
     t = _t(spark, folder)
     target = target or fresh_path(spark, f"load_{table_name}")
-    raw = null_na_tokens(raw) if raw is not None else _export(t, feed)
+    raw = null_na_tokens(raw if raw is not None else t[feed])
     outcome = L.load_feed(spark, feed, raw, conform, table_name, target, f"{target}/_work", on_error, id_base,
-                          post_checks=post_checks)
+                          stored=stored)
     return outcome
 
 
@@ -390,10 +389,7 @@ def load_other_bookings(spark: SparkSession, folder: str, on_error: str = "fail"
     out = _load(spark, folder, "other_export", "other_bookings",
                 lambda df: L.conform_other(df, t["client_accounts"], t["traveler_profiles"]), on_error, 0, target)
     batch = out.batch
-    (batch.where(F.col("_match_status") != "matched")
-     .select("other_booking_id", "client_id", F.col("_traveler_name").alias("traveler_name"),
-             F.col("_match_status").alias("match_status"))
-     .write.mode("errorifexists").parquet(f"{target}/_name_review"))
+    L.write_name_review(batch, f"{target}/_name_review")
     return batch.select("other_booking_id", "client_id", "traveler_id", F.col("_match_status").alias("match_status"),
                         "service_type", "service_name", "description", "vendor", "location", "service_date",
                         "quoted_rate")
@@ -403,8 +399,7 @@ def load_users(spark: SparkSession, folder: str, on_error: str = "fail", target:
     """The stored users read as an incoming batch and loaded into an empty users table."""
     t = _t(spark, folder)
     raw = t["agency_users"].select("first_name", "middle_name", "last_name", "email", "role", "is_active")
-    out = _load(spark, folder, "agency_users", "users", L.conform_users, on_error, 0, target,
-                post_checks=L.email_repeats, raw=raw)
+    out = _load(spark, folder, "agency_users", "users", L.conform_users, on_error, 0, target, raw=raw)
     return out.batch.select("id", "first_name", "last_name", "full_name", "email", "role", "is_active")
 
 
@@ -444,15 +439,16 @@ def load_passenger_credits(spark: SparkSession, raw: DataFrame, folder: str, on_
 
 def load_table(spark: SparkSession, raw: DataFrame, folder: str, table_name: str = "clients", on_error: str = "fail",
                target: str | None = None) -> DataFrame:
-    """Load any model table from an export whose headers are its column names."""
+    """Load any model table from an export whose headers are its column names. References must exist
+    in the folder's tables, and unique values must be new to them."""
     t = _t(spark, folder)
-    from bookingflow.model import STORED_NAME, spec_for
     spec = spec_for(table_name)
-    stored = t.get(STORED_NAME.get(table_name, table_name))
-    base = max_key(stored, spec.key) if stored is not None else 0
+    named = {name: t.get(STORED_NAME.get(name, name)) for name in {table_name, *(c.ref for c in spec.columns if c.ref)}}
+    stored = {name: df for name, df in named.items() if df is not None}
+    base = max_key(stored.get(table_name), spec.key)
     parents = {"clients": t["client_accounts"], "travelers": t["traveler_profiles"]}
     out = _load(spark, folder, f"{table_name}_export", table_name, lambda df: L.conform_table(df, table_name, parents),
-                on_error, base, target, raw=raw)
+                on_error, base, target, stored=stored, raw=raw)
     return out.batch.select(*spec.names)
 
 
@@ -468,27 +464,30 @@ def migrate_all(spark: SparkSession, folder: str, on_error: str = "fail", feeds=
 
 
 def reconcile_migration(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Migrate in quarantine mode, then compare each loaded table with what its export promised:
-    rows expected (non-blank export rows), loaded, missing (expected but not loaded, as a
-    multiset over the conformed columns), unexpected (loaded but never expected) and orphaned
-    (loaded rows whose client or traveler reference does not exist)."""
+    """Migrate in quarantine mode, then compare each table with its export: rows expected (non-blank
+    rows of the raw export), loaded, missing (not loaded as conformed, or lost before that),
+    unexpected (loaded but never expected) and orphaned (loaded rows whose client or traveler
+    does not exist). Every table is reported; an absent export expects no rows."""
     t = _t(spark, folder)
     target = target or fresh_path(spark, "reconcile")
     migrate_all(spark, folder, on_error="quarantine", target=target)
     clients = t["client_accounts"].select(F.col("cid").alias("client_id"))
-    travelers_loaded = L._read_if_exists(spark, f"{target}/travelers")
+    travelers_loaded = read_if_exists(spark, f"{target}/travelers")
     known_travelers = t["traveler_profiles"].select("traveler_id")
     if travelers_loaded is not None:
         known_travelers = known_travelers.unionByName(travelers_loaded.select("traveler_id"))
     rows = []
     for feed in L.FEEDS:
         table_name = L.FEED_TARGETS[feed]
-        attempts = sorted(_listing(spark, f"{target}/_work/{feed}"))
-        staged = L._read_if_exists(spark, f"{target}/_work/{feed}/{attempts[-1]}/stage2") if attempts else None
-        loaded = L._read_if_exists(spark, f"{target}/{table_name}")
-        if staged is None:
+        raw = _export(t, f"{'traveler' if feed == 'travelers' else feed}_export")
+        promised = 0 if raw is None else raw.where(~is_blank(raw)).count()
+        started = read_if_exists(spark, f"{target}/_started/{feed}")
+        loaded = read_if_exists(spark, f"{target}/{table_name}")
+        if started is None:  # nothing of this feed was loaded by the migration
+            held = 0 if loaded is None else loaded.count()
+            rows.append((table_name, promised, held, promised, held, 0))
             continue
-        from bookingflow.model import spec_for
+        staged = L.staged_batch(spark, table_name, started.first()["work"])
         key = spec_for(table_name).key
         compare = [c for c in staged.columns if not c.startswith("_") and c not in (key, "created_at", "updated_at",
                                                                                      "last_updated")]
@@ -501,18 +500,11 @@ def reconcile_migration(spark: SparkSession, folder: str, target: str | None = N
         if "traveler_id" in checked.columns and table_name != "travelers":
             joined = joined.join(known_travelers.withColumn("_t", F.lit(True)), "traveler_id", "left")
             orphan = orphan | (F.col("traveler_id").isNotNull() & F.col("_t").isNull())
-        rows.append(
-            spark.range(1).select(
-                F.lit(table_name).alias("table_name"),
-                F.lit(expected.count()).cast("bigint").alias("rows_expected"),
-                F.lit(got.count()).cast("bigint").alias("rows_loaded"),
-                F.lit(expected.exceptAll(got).count()).cast("bigint").alias("rows_missing"),
-                F.lit(got.exceptAll(expected).count()).cast("bigint").alias("rows_unexpected"),
-                F.lit(joined.where(orphan).count()).cast("bigint").alias("rows_orphaned")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+        lost = promised - expected.count()
+        rows.append((table_name, promised, got.count(), lost + expected.exceptAll(got).count(),
+                     got.exceptAll(expected).count(), joined.where(orphan).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_expected bigint, rows_loaded bigint, "
+                                       "rows_missing bigint, rows_unexpected bigint, rows_orphaned bigint")
 
 
 # --- model -----------------------------------------------------------------------------

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,6 +32,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/bookingflow/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is none; a table that cannot be read is an error."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 class Tables:
     """The stored tables of one dump folder, read lazily as Parquet, one DataFrame per name."""
 
@@ -48,7 +59,9 @@ class Tables:
         return self._frames[name]
 
     def get(self, name: str, default=None):
-        try:
-            return self[name]
-        except Exception:
-            return default
+        if name not in self._frames:
+            found = read_if_exists(self.spark, self.path(name))
+            if found is None:
+                return default
+            self._frames[name] = found
+        return self._frames[name]

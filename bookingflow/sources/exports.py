@@ -24,7 +24,7 @@ def null_na_tokens(df: DataFrame, na_tokens=NA_TOKENS) -> DataFrame:
     ])
 
 
-def read_export(spark: SparkSession, path: str, na_tokens=NA_TOKENS, multi_line: bool = True) -> DataFrame:
+def read_export(spark: SparkSession, path: str | list[str], na_tokens=NA_TOKENS, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV export with every column as text, keeping leading zeros, doubled
     quotes and quoted newlines, and turning NA tokens into null.
 

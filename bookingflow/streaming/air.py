@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bookingflow.model import spec_for
+from bookingflow.operators.checks import union_all
 from bookingflow.operators.ids import assign_ids, max_key
-from bookingflow.plans.loads import conform_air, conform_nonblank
-from bookingflow.sources.exports import NA_TOKENS, null_na_tokens
+from bookingflow.plans.loads import MislabeledExport, conform_air, conform_nonblank
+from bookingflow.session import read_if_exists
+from bookingflow.sources.exports import read_export
 from bookingflow.streaming.keyed import read_keyed, run_available, upsert_batches
 
-# Header of an air export, in file order.
-AIR_EXPORT_COLUMNS = ("client_name", "traveler_name", "departure_date", "airline_1", "flight_number_1",
-                      "departure_airport", "arrival_airport", "departure_time", "arrival_time", "confirmation_number",
-                      "pnr", "ticket_number", "agent")
-
+logger = logging.getLogger(__name__)
 
-def _text_schema(columns) -> str:
-    return ", ".join(f"`{c}` string" for c in columns)
+#: What the stream reads of an arriving file; its rows are read by its own header.
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def air_file_loader(spark: SparkSession, clients: DataFrame, travelers: DataFrame, target: str, quarantine: str,
                     work: str, id_base: int):
-    """A ``foreachBatch`` function that loads one micro-batch of export rows exactly as the
-    batch air load does in quarantine mode.
+    """A ``foreachBatch`` function that loads the files of one micro-batch (column ``path``) exactly
+    as the batch air load does in quarantine mode: columns are matched by header, and files with
+    hotel headers are refused, which is logged and listed in ``<quarantine>-files``.
 
     The batch's rows are written under ``batch_id=<n>`` in the target and quarantine
     tables; keys continue after the highest key of earlier batches, so a replayed batch
@@ -34,17 +35,29 @@ def air_file_loader(spark: SparkSession, clients: DataFrame, travelers: DataFram
     model_cols = spec_for("air_bookings").names
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = conform_nonblank(null_na_tokens(batch, NA_TOKENS), lambda df: conform_air(df, clients, travelers))
+        by_header: dict[tuple[str, ...], list[str]] = {}
+        for (path,) in sorted(batch.select("path").collect()):  # at most the files of one batch
+            by_header.setdefault(tuple(read_export(spark, path).columns), []).append(path)
+        parts, refused = [], []
+        for paths in by_header.values():
+            try:
+                parts.append(conform_nonblank(read_export(spark, paths), lambda df: conform_air(df, clients, travelers)))
+            except MislabeledExport as error:
+                logger.error("Refused %s: %s", ", ".join(paths), error)
+                refused += [(path,) for path in paths]
+        if refused:
+            (spark.createDataFrame(refused, "path string")
+             .write.mode("overwrite").parquet(f"{quarantine}-files/batch_id={batch_id}"))
+        if not parts:
+            return
         stage = f"{work}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(stage)
-        try:
-            earlier = spark.read.parquet(target).where(F.col("batch_id") < batch_id)
-        except Exception:
-            earlier = None
-        base = max(id_base, max_key(earlier, key))
-        numbered = assign_ids(spark.read.parquet(stage), key, base)
+        union_all(parts).write.mode("overwrite").parquet(stage)
+        highest = read_if_exists(spark, f"{work}-keys")
+        earlier = highest.where(F.col("batch_id") < batch_id) if highest is not None else None
+        numbered = assign_ids(spark.read.parquet(stage), key, max(id_base, max_key(earlier, "highest")))
         numbered.write.mode("overwrite").parquet(f"{stage}-numbered")
         staged = spark.read.parquet(f"{stage}-numbered")
+        staged.agg(F.max(key).alias("highest")).write.mode("overwrite").parquet(f"{work}-keys/batch_id={batch_id}")
         (staged.where(F.size("_violations") == 0).select(*model_cols)
          .write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}"))
         (staged.where(F.size("_violations") > 0)
@@ -56,17 +69,14 @@ def air_file_loader(spark: SparkSession, clients: DataFrame, travelers: DataFram
 
 def stream_load_air_bookings(spark: SparkSession, folder: str, clients: DataFrame, travelers: DataFrame,
                              target: str, quarantine: str, checkpoint: str, id_base: int = 0,
-                             columns=AIR_EXPORT_COLUMNS, files_per_batch: int | None = 1) -> DataFrame:
+                             files_per_batch: int = 100) -> DataFrame:
     """Load air export CSV files as they arrive in ``folder``: every cell text, NA tokens as
     null, validated per batch, rejects quarantined, accepted rows appended exactly once.
     Processes what has arrived and returns the target table."""
-    reader = (spark.readStream.schema(_text_schema(columns)).option("header", True).option("multiLine", True)
-              .option("escape", '"'))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.csv(folder)
+    files = (spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("pathGlobFilter", "*.csv")
+             .option("maxFilesPerTrigger", files_per_batch).load(folder).select("path"))
     loader = air_file_loader(spark, clients, travelers, target, quarantine, f"{checkpoint}-stage", id_base)
-    run_available(stream.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint))
+    run_available(files.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint))
     return spark.read.parquet(target).drop("batch_id")
 
 

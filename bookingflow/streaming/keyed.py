@@ -13,6 +13,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookingflow.session import read_if_exists
+
 
 def upsert_batches(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
     """A ``foreachBatch`` function that writes each batch's rows under its batch id."""
@@ -25,11 +27,8 @@ def upsert_batches(path: str, transform: Callable[[DataFrame], DataFrame] | None
 def read_keyed(spark: SparkSession, path: str, keys: Iterable[str], schema: str | None = None) -> DataFrame:
     """The current table: for each key, the row written by the latest batch."""
     keys = list(keys)
-    try:
-        deltas = spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    deltas = spark.read.parquet(path) if schema is None else read_if_exists(spark, path)
+    if deltas is None:
         return spark.createDataFrame([], schema)
     value_cols = [c for c in deltas.columns if c not in keys and c != "batch_id"]
     latest = deltas.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("_v"))

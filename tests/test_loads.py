@@ -80,8 +80,7 @@ def test_users_with_a_case_only_duplicate_email_are_rejected(spark):
                                 "first_name string, middle_name string, last_name string, email string, role string, "
                                 "is_active boolean")
     root = fresh()
-    out = L.load_feed(spark, "users", raw, L.conform_users, "users", root, f"{root}/_work", "fail", 0,
-                      post_checks=L.email_repeats)
+    out = L.load_feed(spark, "users", raw, L.conform_users, "users", root, f"{root}/_work", "fail", 0)
     rows = {r["first_name"]: r for r in out.batch.collect()}
     assert out.status == "failed" and out.rows_rejected == 3
     assert rows["Ana"]["role"] == "admin" and rows["Ana"]["is_active"] is True
@@ -158,3 +157,48 @@ def test_table_load_drops_blank_rows_and_applies_defaults(spark):
     assert rows["Echo"]["type"] == "Band" and rows["Echo"]["status"] == "Active" and rows["Echo"]["net_terms"] == 3
     assert str(rows["Echo"]["air_domestic_tf"]) == "12.50" and rows["Fox"]["net_terms"] is None
     assert sorted(r["cid"] for r in rows.values()) == [6, 7]
+
+
+@pytest.mark.parametrize("mode,written", [("fail", 0), ("quarantine", 1)])
+def test_orphans_and_repeated_invoice_numbers_are_not_loaded(spark, mode, written):
+    # Made-up invoices: an unknown client, one number twice in different case, one already stored, one good.
+    raw = spark.createDataFrame([("999999", "INV-1"), ("5", "inv-1"), ("5", "INV-7"), ("5", "INV-2")],
+                                "client_id string, invoice_number string")
+    raw = raw.selectExpr("*", "'2025-03-01' AS invoice_date", "'2025-03-31' AS due_date", "'10.00' AS subtotal",
+                         "'10.00' AS total_amount")
+    stored = {"clients": spark.createDataFrame([(5, "Zephyr")], "cid bigint, name string"),
+              "invoices": spark.createDataFrame([(1, "INV-7")], "invoice_id bigint, invoice_number string")}
+    root = fresh()
+    out = L.load_feed(spark, "invoices", raw, lambda df: L.conform_table(df, "invoices"), "invoices", root,
+                      f"{root}/_work", mode, 1, stored=stored)
+    found = {r["invoice_number"]: set(r["_violations"]) for r in out.batch.collect()}
+    assert found == {"INV-1": {"foreign_key:client_id", "unique:invoice_number"}, "inv-1": {"unique:invoice_number"},
+                     "INV-7": {"unique:invoice_number"}, "INV-2": set()}
+    assert out.rows_written == written
+
+
+@pytest.mark.parametrize("stopped_after", [0, 1, 2])
+def test_a_load_stopped_while_writing_is_finished_once(spark, parents, monkeypatch, stopped_after):
+    clients, travelers = parents
+    root, writes, append = fresh(), [], L.append_table
+
+    def failing(df, path):
+        if len(writes) == stopped_after:
+            raise RuntimeError("stopped")
+        writes.append(path)
+        return append(df, path)
+
+    exports = {"travelers": None, "air": null_na_tokens(air_rows(spark, 3)), "other": None}
+    stored = {"clients": clients, "travelers": travelers}
+    with monkeypatch.context() as patch:
+        patch.setattr(L, "append_table", failing)
+        if stopped_after == 2:  # both tables are written, the marker is not
+            write = L._write_row
+            patch.setattr(L, "_write_row", lambda spark, row, schema, path: 1 / 0 if "_committed" in path
+                          else write(spark, row, schema, path))
+        first = {r["feed"]: r for r in L.migrate(spark, exports, stored, root, "quarantine").collect()}
+    assert first["air"]["status"] == "failed"
+    again = {r["feed"]: r for r in L.migrate(spark, exports, stored, root, "quarantine").collect()}
+    assert (again["air"]["status"], again["air"]["rows_written"], again["air"]["rows_rejected"]) == ("loaded", 3, 1)
+    assert spark.read.parquet(f"{root}/air_bookings").count() == 3
+    assert spark.read.parquet(f"{root}/_quarantine").count() == 1

@@ -54,3 +54,23 @@ def test_client_air_counts_with_repeated_rows(spark, sf001):
     got = SA.stream_client_air_counts(spark, folder, air.schema, t["client_accounts"], f"{out}/t", f"{out}/c",
                                       files_per_batch=1)
     assert_same(got, duck(sf001), ORACLES["stream_client_air_counts"])
+
+
+def test_air_files_are_matched_by_header_and_hotel_files_refused(spark):
+    clients = spark.createDataFrame([(1, "Zephyr")], "cid bigint, name string")
+    travelers = spark.createDataFrame([(1, 1, "Mia", None, "Stone")], "traveler_id bigint, client_id bigint, "
+                                      "first_name string, middle_name string, last_name string")
+    incoming, out = fresh(), fresh()
+    # Made-up exports: the second has its airports the other way round, the third holds hotel rows.
+    files = {"a": "client_name,traveler_name,departure_date,departure_airport,arrival_airport\n"
+                  "Zephyr,STONE/MIA,3/7/2025,LAX,JFK\n",
+             "b": "client_name,traveler_name,departure_date,arrival_airport,departure_airport\n"
+                  "Zephyr,STONE/MIA,3/8/2025,JFK,LAX\n",
+             "c": "Client,Hotel,Net Rate\nZephyr,Inn,10\n"}
+    for name, text in files.items():
+        with open(f"{incoming}/{name}.csv", "w") as f:
+            f.write(text)
+    got = SA.stream_load_air_bookings(spark, incoming, clients, travelers, f"{out}/t", f"{out}/q", f"{out}/c", 10)
+    rows = sorted((r["air_id"], r["segment1_departure_city"], r["segment1_arrival_city"]) for r in got.collect())
+    assert rows == [(11, "LAX", "JFK"), (12, "LAX", "JFK")]
+    assert [r["path"][-5:] for r in spark.read.parquet(f"{out}/q-files").collect()] == ["c.csv"]
