@@ -119,7 +119,9 @@ def without_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     marks = saved(marks, "repeat-marks")
     texts = saved(own.join(marks, "doc_id", "left_semi"), "repeat-texts")
     windows = saved(_windows(texts, marks, width), "repeat-windows")
-    covered = (windows.join(_shared(windows, "hash"), "hash").where(F.col("doc_id") > F.col("first"))
+    # Written first, so that the join reads plain shuffles and can split a window that very many documents share.
+    shared = saved(_shared(windows, "hash"), "repeat-shared")
+    covered = (windows.join(shared, "hash").where(F.col("doc_id") > F.col("first"))
                .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
 
     def remove(batches):
