@@ -20,9 +20,12 @@ from bookingflow.operators import reshape as R
 from bookingflow.operators.bookings import MODEL_KINDS, stored_booking_frames
 from bookingflow.operators.ids import max_key
 from bookingflow.operators.resolve import duplicate_name_report as _duplicate_names
+from bookingflow.plans import billing as B
 from bookingflow.plans import loads as L
+from bookingflow.plans import profiles as P
 from bookingflow.plans import reports as Q
 from bookingflow.plans.stays import score_confirmed_stays
+from bookingflow.plans.sync import sync_tickets
 from bookingflow.session import Tables, fresh_path, read_if_exists
 from bookingflow.sources.exports import duplicate_export_rows as _duplicate_rows
 from bookingflow.sources.exports import is_blank, null_na_tokens
@@ -120,6 +123,14 @@ def stale_active_credits(spark: SparkSession, folder: str, as_of: str = AS_OF) -
     return Q.stale_active_credits(_t(spark, folder)["airline_credits"], as_of)
 
 
+def open_credit_balance(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
+    return Q.open_credit_balance(_t(spark, folder)["airline_credits"], as_of)
+
+
+def double_booked_stays(spark: SparkSession, folder: str) -> DataFrame:
+    return Q.double_booked_stays(_t(spark, folder)["hotel_stays"])
+
+
 def overdue_invoices(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:
     return Q.overdue_invoices(_t(spark, folder)["client_invoices"], as_of)
 
@@ -507,6 +518,44 @@ def reconcile_migration(spark: SparkSession, folder: str, target: str | None = N
                                        "rows_missing bigint, rows_unexpected bigint, rows_orphaned bigint")
 
 
+def load_invoices(spark: SparkSession, folder: str, since: str = "2025-01-01", on_error: str = "fail",
+                  target: str | None = None) -> DataFrame:
+    """Load the folder's invoices dated ``since`` or later, or undated, beside the earlier ones."""
+    t = _t(spark, folder)
+    earlier = F.coalesce(F.col("invoice_date") < F.lit(since).cast("date"), F.lit(False))
+    return B.load_invoices(t["client_invoices"].where(~earlier), t["client_invoices"].where(earlier),
+                           t["client_accounts"], t["agency_users"], target or fresh_path(spark, "load_invoices"), on_error)
+
+
+def draft_invoices(spark: SparkSession, folder: str, invoice_date: str = "2026-12-31",
+                   target: str | None = None) -> DataFrame:
+    """Draft invoices for every booking that has none."""
+    t = _t(spark, folder)
+    return B.draft_invoices(stored_booking_frames(t), t["client_accounts"], t.get("client_invoices"),
+                            target or fresh_path(spark, "draft_invoices"), invoice_date)
+
+
+def sync_air_export(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Update the stored air tickets from the air export's valid rows."""
+    t = _t(spark, folder)
+    target = target or fresh_path(spark, "sync_air")
+    rows = L.conform_nonblank(_export(t, "air_export"),
+                              lambda df: L.conform_air(df, t["client_accounts"], t["traveler_profiles"]))
+    rows.write.parquet(f"{target}/_incoming")
+    valid = spark.read.parquet(f"{target}/_incoming").where(F.size("_violations") == 0)
+    return sync_tickets(valid.select(*spec_for("air_bookings").names), t["air_tickets"], target)
+
+
+def merge_traveler_profiles(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge each duplicated person's profiles and write the travelers that result."""
+    travelers = _t(spark, folder)["traveler_profiles"]
+    merged = P.write_merged_travelers(travelers, I.traveler_identity_clusters(travelers),
+                                      target or fresh_path(spark, "merged_travelers"))
+    return merged.select("traveler_id", "client_id", "first_name", "middle_name", "last_name", "date_of_birth",
+                         "nationality", "primary_email", "primary_phone", "passport_1_number", "passport_1_country",
+                         "passport_1_expiration_date", "profiles", "conflicts")
+
+
 # --- model -----------------------------------------------------------------------------
 
 

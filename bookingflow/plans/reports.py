@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookingflow.functions import fold, label, ticketing_name
+from bookingflow.functions import edge_trim, fold, label, ticketing_name
 from bookingflow.operators.bookings import STORED_KINDS, service_date_in, union_bookings
 from bookingflow.operators.sequence import number_within
 
@@ -434,3 +434,32 @@ def approx_ticket_price_quantiles(air: DataFrame, accuracy: int = 10_000) -> Dat
             .agg(F.count("ticket_price").alias("tickets"), q.alias("_q"))
             .select("airline", "tickets", *[F.col("_q")[i].cast("decimal(10,2)").alias(n)
                                             for i, n in enumerate(("p50", "p90", "p99"))]))
+
+
+def open_credit_balance(credits: DataFrame, as_of: str) -> DataFrame:
+    """What is left in active, unexpired airline credits, per traveler, airline and currency."""
+    unexpired = F.col("expiration_date").isNull() | (F.col("expiration_date") >= F.lit(as_of).cast("date"))
+    return (credits.where((F.lower(F.rtrim("status")) == "active") & unexpired)
+            .groupBy("traveler_id", F.upper(edge_trim("airline")).alias("airline"),
+                     F.upper(edge_trim("currency")).alias("currency"))
+            .agg(F.count(F.lit(1)).alias("credits"), F.sum("amount").cast("decimal(20,2)").alias("balance"),
+                 F.min("expiration_date").alias("next_expiration")))
+
+
+def double_booked_stays(stays: DataFrame) -> DataFrame:
+    """Pairs of a traveler's hotel stays that share a night.
+
+    Stays meet only in weeks that both cover, and a pair counts in the week of its first shared night, so
+    a traveler with very many stays is spread over weeks and each pair appears once."""
+    void = F.coalesce(F.lower(F.rtrim("status")).isin("cancelled", "no-show"), F.lit(False))
+    counted = stays.where(F.col("traveler_id").isNotNull() & (F.col("check_out_date") > F.col("check_in_date")) & ~void)
+    nights = counted.select("traveler_id", "hotel_id", F.unix_date("check_in_date").alias("start"),
+                            F.unix_date("check_out_date").alias("end"))
+    weeks = nights.withColumn("week", F.explode(F.sequence(F.floor(F.col("start") / 7), F.floor((F.col("end") - 1) / 7))))
+    a = weeks.select("traveler_id", "week", *[F.col(c).alias(f"{c}_1") for c in ("hotel_id", "start", "end")])
+    b = weeks.select("traveler_id", "week", *[F.col(c).alias(f"{c}_2") for c in ("hotel_id", "start", "end")])
+    first, last = F.greatest("start_1", "start_2"), F.least("end_1", "end_2")
+    return (a.join(b, ["traveler_id", "week"])
+            .where((F.col("hotel_id_1") < F.col("hotel_id_2")) & (first < last) & (F.floor(first / 7) == F.col("week")))
+            .select("traveler_id", "hotel_id_1", "hotel_id_2", F.date_from_unix_date(first).alias("first_shared_night"),
+                    (last - first).cast("int").alias("shared_nights")))
