@@ -27,6 +27,7 @@ from bookingflow.plans import reports as Q
 from bookingflow.plans.stays import score_confirmed_stays
 from bookingflow.plans.sync import sync_tickets
 from bookingflow.session import Tables, fresh_path, read_if_exists
+from bookingflow.sources.csv_folder import read_csv_folder
 from bookingflow.sources.exports import duplicate_export_rows as _duplicate_rows
 from bookingflow.sources.exports import is_blank, null_na_tokens
 from bookingflow.sources.tables import write_date_clustered as _write_clustered
@@ -474,6 +475,16 @@ def migrate_all(spark: SparkSession, folder: str, on_error: str = "fail", feeds=
     return L.migrate(spark, exports, stored, target, on_error, feeds)
 
 
+def migrate_csv_exports(spark: SparkSession, exports: str, folder: str, on_error: str = "quarantine", feeds=None,
+                        target: str | None = None) -> DataFrame:
+    """Load all seven feeds from a folder of CSV files with the old system's headers, ``exports``, against
+    the dump in ``folder``."""
+    t = _t(spark, folder)
+    stored = {"clients": t["client_accounts"], "travelers": t["traveler_profiles"], "air_bookings": t["air_tickets"]}
+    return L.migrate(spark, read_csv_folder(spark, exports), stored, target or fresh_path(spark, "migrate_csv"), on_error,
+                     feeds, reported=L.FEED_TARGETS)
+
+
 def reconcile_migration(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Migrate in quarantine mode, then compare each table with its export: rows expected (non-blank
     rows of the raw export), loaded, missing (not loaded as conformed, or lost before that),
