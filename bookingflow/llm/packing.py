@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from functools import cache
 
@@ -35,7 +36,11 @@ GROUP = 20_000
 SEARCHED = 64
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the byte-level vocabulary splits a text before merging.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++\z|\s+(?!\S)|\s+"""
+#: White space as SPLIT knows it, and runs of it so long that the look-ahead could exhaust the matcher's stack.
+SPACE = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+LONG = 100_000
+LONG_SPACE = re.compile(f"(?<!{SPACE}){SPACE}{{{LONG},}}")
 
 
 @cache
@@ -46,9 +51,13 @@ def _encoding(path: str) -> tiktoken.Encoding:
 
 
 def token_ids(text: str | None, path: str) -> np.ndarray:
-    """The text's token ids and the end mark."""
-    ids = _encoding(path).encode_to_numpy(text or "", disallowed_special=())
-    return np.append(ids, END).astype("<u4")
+    """The text's token ids and the end mark. A very long run of white space is cut before its last character,
+    where SPLIT cuts it too."""
+    text = text or ""
+    cuts = [m.end() - 1 for m in LONG_SPACE.finditer(text) if m.end() < len(text)] if len(text) > LONG else []
+    parts = [text[a:b] for a, b in zip([0, *cuts], [*cuts, len(text)])]
+    ids = [_encoding(path).encode_to_numpy(part, disallowed_special=()) for part in parts]
+    return np.concatenate([*ids, [END]]).astype("<u4")
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:

@@ -60,3 +60,11 @@ def test_local_search_beats_best_fit():
 def test_ids_end_with_the_mark():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert token_ids(None, path).tolist() == [0]
+
+
+def test_very_long_white_space_is_encoded():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    run = " " * 1_100_000
+    texts = [run, f"a{run}b  c", f"a\n{run}\n1{run[:200_000]}\x1c{run[:150_000]}", f"{run[:100_000]}.", f"x{run[:99_999]}y "]
+    for text, ids in zip(texts, reference_ids(texts)):
+        assert token_ids(text, path).tolist() == ids
