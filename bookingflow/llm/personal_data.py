@@ -42,7 +42,9 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Values that may be secrets: eight or more characters with a digit, or an access key by its prefix.
 VALUE = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z_+/-]*+[0-9][A-Za-z0-9_+/-]*")
 KEY = re.compile(r"(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
-SECRET_FORM = re.compile(r"AKIA[A-Z0-9]{16}|(?=.*[a-f])(?=.*[0-9])[0-9a-f]{12,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])\S{20,}")
+#: Hexadecimal and letter-digit keys in either case, and keys of mixed case with any other characters.
+SECRET_FORM = re.compile(r"AKIA[A-Z0-9]{16}|(?=.*[A-Fa-f])(?=.*[0-9])(?:[0-9a-f]{12,}|[0-9A-F]{12,})|"
+                         r"(?=.*[A-Za-z])(?=.*[0-9])[A-Za-z0-9]{20,}|(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])\S{20,}")
 ISSUERS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "sk_live_", "sk-", "xoxb-", "xoxp-")
 NEARBY = re.compile(r"passw(?:or)?d|pwd|secret|token|api.?key|auth|bearer|credential", re.IGNORECASE)
 PLAIN = re.compile(r"[0-9+/-]+|[0-9]+[a-z]{1,3}|[A-Za-z]+[0-9]{1,4}")
