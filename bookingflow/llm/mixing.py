@@ -1,7 +1,7 @@
 """Mixing sources to target weights, over several passes where a source is small.
 
 Each source is cut by document hash into blocks. Its target becomes whole passes over all
-its blocks plus a remainder: blocks in permuted order as long as they fit, then part of one. How many
+its blocks plus a remainder: blocks in permuted order as long as they fit, then the documents of one more that fit. How many
 blocks of each source an output shard gets comes from a splitting tree: the exact block
 counts are divided between the two halves of the shards by a multivariate hypergeometric
 draw, and so on down to single shards, so every shard is a fair sample of the mix and the
@@ -22,8 +22,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bookingflow.llm.saved import saved
@@ -34,6 +34,7 @@ BLOCKS = 16_384
 SHARDS = 16
 MOST_PASSES = 3
 SEED = 17
+RANGES = "array<struct<low:long,high:long,most:long>>"
 
 
 def target_sizes(sizes: list[int], weights: list[float], most_passes: int = MOST_PASSES) -> list[float]:
@@ -99,6 +100,42 @@ def _draws(blocks: list, targets: dict, shards: int, seed: int) -> list[tuple]:
     return out
 
 
+def fill(documents: list[tuple[int, int, int, int]], wanted: float) -> list[tuple[int, int, int]]:
+    """Which documents of a block fill ``wanted`` words: in hash order each that still fits, then the smallest
+    one left out if that brings the sum nearer. ``documents`` holds (hash, words of all its rows, of the
+    shortest, of the longest). The result is ranges (low hash, high hash, most words of a row taken); what
+    is wanted at least halves from one to the next unless ids repeat, so they are few."""
+    ranges, left_out = [], []
+    low = high = None
+    most, least = -1, math.inf  # longest row taken and shortest left out since ``low``
+    for hash_, total, shortest, longest in sorted(documents):
+        fits = total <= wanted
+        if low is None or (longest >= least if fits else most >= shortest):
+            if most >= 0:
+                ranges.append((low, high, most))
+            low, most, least = hash_, -1, math.inf
+        high = hash_
+        if fits:
+            wanted, most = wanted - total, max(most, longest)
+        else:
+            least = min(least, shortest)
+            left_out.append((total, hash_, longest))
+    if most >= 0:
+        ranges.append((low, high, most))
+    if left_out:
+        total, hash_, longest = min(left_out)
+        if total < 2 * wanted:
+            ranges.append((hash_, hash_, longest))
+    return ranges
+
+
+def _part(frame: pd.DataFrame) -> pd.DataFrame:
+    documents = frame.groupby("hash")["size"].agg(["sum", "min", "max"]).reset_index()
+    ranges = fill(list(zip(*(documents[c].tolist() for c in documents))), float(frame["wanted"].iloc[0]))
+    return pd.DataFrame({"number": frame["number"].iloc[:1], "block": frame["block"].iloc[:1],
+                         "ranges": [[dict(zip(("low", "high", "most"), r)) for r in ranges]]})
+
+
 def plan_mix(docs: DataFrame, weights: tuple = (1, 2, 3), shards: int = SHARDS, seed: int = SEED) -> DataFrame:
     """Every document row as struct ``row`` with ``size``, ``source_size``, ``target`` and ``draws``, an array
     with the (pass, shard) of each time it is taken. Sources in code point order, null last, get the
@@ -124,19 +161,16 @@ def plan_mix(docs: DataFrame, weights: tuple = (1, 2, 3), shards: int = SHARDS,
     blocks = blocked(narrow).groupBy("number", "block").agg(F.sum("size").alias("words")).collect()
     draws = spark.createDataFrame(_draws([tuple(b) for b in blocks], dict(enumerate(targets)), shards, seed),
                                   "number int, block int, turn int, shard int, wanted double")
-    # The part of a block that fills a target: its documents in hash order while they bring the sum nearer.
-    before = Window.partitionBy("number", "block").orderBy("hash").rangeBetween(Window.unboundedPreceding, -1)
     in_part = (blocked(narrow).join(F.broadcast(draws.where("wanted is not null").select("number", "block", "wanted")),
                                     ["number", "block"])
-               .withColumn("sum", F.coalesce(F.sum("size").over(before), F.lit(0)))
-               .where(F.col("sum") + F.col("size") / 2 <= F.col("wanted"))
-               .groupBy("number", "block").agg(F.max("hash").alias("last")))
+               .groupBy("number", "block").applyInPandas(_part, f"number int, block int, ranges {RANGES}"))
     by_block = (draws.join(F.broadcast(in_part), ["number", "block"], "left").groupBy("number", "block")
                 .agg(F.collect_list(F.when(F.col("wanted").isNull(), F.struct("turn", "shard"))).alias("whole"),
-                     F.collect_list(F.when(F.col("last").isNotNull() & F.col("wanted").isNotNull(),
-                                           F.struct("turn", "shard"))).alias("part"), F.max("last").alias("last")))
+                     F.collect_list(F.when(F.col("wanted").isNotNull(), F.struct("turn", "shard"))).alias("part"),
+                     F.first("ranges").alias("ranges")))
     none = F.array().cast("array<struct<turn:int,shard:int>>")
-    taken = F.concat(F.coalesce("whole", none), F.when(F.col("hash") <= F.col("last"), F.col("part")).otherwise(none))
+    chosen = F.exists("ranges", lambda r: F.col("hash").between(r["low"], r["high"]) & (F.col("size") <= r["most"]))
+    taken = F.concat(F.coalesce("whole", none), F.when(chosen, F.col("part")).otherwise(none))
     return (blocked(sized).join(F.broadcast(by_block), ["number", "block"], "left")
             .select("row", "hash", "size", "source_size", "target", taken.alias("draws")))
 

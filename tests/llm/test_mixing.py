@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from bookingflow.llm.mixing import mix_documents, plan_mix, source_mix, split_counts, target_sizes
+from bookingflow.llm import mixing
+from bookingflow.llm.mixing import fill, mix_documents, plan_mix, source_mix, split_counts, target_sizes
 
 SCHEMA = "doc_id long, source string, text string, size string, draws string"
 
@@ -20,6 +21,39 @@ def test_shard_quotas_add_up():
     assert split.sum(axis=1).max() - split.sum(axis=1).min() <= 2
 
 
+def test_documents_that_fit_fill_a_block():
+    rng = np.random.default_rng(8)
+    for _ in range(300):
+        sizes = (rng.pareto(1, 200) * 20).astype(int).tolist()
+        left = wanted = int(rng.integers(1, sum(sizes)))
+        taken, left_out = set(), []
+        for i, size in enumerate(sizes):
+            if size <= left:
+                taken.add(i)
+                left -= size
+            else:
+                left_out.append((size, i))
+        if left_out and min(left_out)[0] < 2 * left:
+            taken.add(min(left_out)[1])
+        ranges = fill([(i, size, size, size) for i, size in enumerate(sizes)], wanted)
+        assert taken == {i for i, size in enumerate(sizes) if any(a <= i <= b and size <= most for a, b, most in ranges)}
+        assert len(ranges) <= np.log2(wanted) + 3
+
+
+def test_a_long_document_does_not_keep_shorter_ones_out(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 64)  # one block a source
+    rows = [(i, f"s{i % 40:02}", "w " * (1000 if i < 40 else 10), "x", "y") for i in range(40 * 300)]
+    for source, own in by_source(plan_mix(spark.createDataFrame(rows, SCHEMA), weights=(1, 2))).items():
+        assert abs(sum(r["size"] * len(r.draws) for r in own) - own[0].target) <= 10, source
+
+
+def by_source(planned):
+    out = {}
+    for r in planned.select("row.source", "size", "target", "draws").collect():
+        out.setdefault(r.source, []).append(r)
+    return out
+
+
 def rows_of(df):
     return sorted(map(tuple, df.select("row.doc_id", "size", "target", "draws").collect()))
 
