@@ -19,6 +19,8 @@ import os
 import re
 import zlib
 from functools import cache
+from heapq import heappop, heappush
+from itertools import chain, combinations
 
 import numpy as np
 import pandas as pd
@@ -33,7 +35,6 @@ LENGTH = 2048
 END = 0
 #: Pieces packed together in one task.
 GROUP = 20_000
-SEARCHED = 64
 RANKS = "byte_bpe_50k.tiktoken"
 #: How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++\z|\s+(?!\S)|\s+"""
@@ -103,46 +104,83 @@ def best_fit(lengths: np.ndarray, room: int) -> np.ndarray:
     return bins
 
 
-def _step(lengths: np.ndarray, bins: np.ndarray, free: np.ndarray, source: int) -> bool:
-    """One move out of bin ``source`` that fills another bin further; False if there is none."""
-    own = np.flatnonzero(bins == source)
-    own = own[np.argsort(-lengths[own])]
-    others = np.flatnonzero((free[bins] > 0) & (bins != source))
-    gives = [(i,) for i in own] + [(a, b) for k, a in enumerate(own) for b in own[k + 1:]]
-    for give in gives:
-        size = int(lengths[list(give)].sum())
-        if len(give) == 1:
-            open_ = np.flatnonzero((free >= size) & (free < free[source]))
-            open_ = open_[open_ != source]
-            if len(open_):
-                target = open_[np.argmin(free[open_])]
-                bins[give[0]] = target
-                free[target] -= size
-                free[source] += size
-                return True
-        gain = size - lengths[others]
-        good = (gain > 0) & (gain <= free[bins[others]]) & (free[source] + gain > free[bins[others]])
-        if good.any():
-            back = others[np.argmax(np.where(good, gain, 0))]
-            target, moved = bins[back], size - int(lengths[back])
-            bins[list(give)], bins[back] = target, source
-            free[target] -= moved
-            free[source] += moved
-            return True
-    return False
+class _Search:
+    """Moves and exchanges between bins that are not full. What another bin could give back for something larger
+    is listed by its size plus that bin's free room, the largest size the bin could take for it; giving back
+    nothing has size 0. So one look at a range of ``least`` finds the best exchange among all bins."""
+
+    def __init__(self, lengths: np.ndarray, bins: np.ndarray, room: int):
+        self.lengths, self.room = lengths.tolist(), room
+        self.free = (room - np.bincount(bins, weights=lengths).astype(np.int64)).tolist()
+        self.members: list[set[int]] = [set() for _ in self.free]
+        for i, bin_ in enumerate(bins.tolist()):
+            self.members[bin_].add(i)
+        self.version = [0] * len(self.free)
+        self.backs: list[list] = [[] for _ in range(room + 1)]  # heaps of (size, bin, item or -1, the bin's version)
+        self.least = np.full(room + 1, room + 1)
+        for bin_ in range(len(self.free)):
+            self._list(bin_)
+
+    def _list(self, bin_: int) -> None:
+        free = self.free[bin_]
+        if 0 < free < self.room:
+            for size, i in [(0, -1), *((self.lengths[i], i) for i in self.members[bin_])]:
+                heappush(self.backs[size + free], (size, bin_, i, self.version[bin_]))
+                self.least[size + free] = min(self.least[size + free], size)
+
+    def _best(self, size: int, source_free: int) -> tuple | None:
+        """The smallest thing to get back for ``size`` that leaves the other bin fuller than the source was."""
+        while True:
+            at = size + int(self.least[size:size + source_free].argmin())
+            if self.least[at] >= size:
+                return None
+            heap = self.backs[at]
+            if heap and heap[0][3] == self.version[heap[0][1]]:
+                return heap[0]
+            if heap:
+                heappop(heap)
+            self.least[at] = heap[0][0] if heap else self.room + 1
+
+    def step(self, source: int) -> bool:
+        """One move out of bin ``source`` that fills another bin further; False if there is none."""
+        self.version[source] += 1
+        own = sorted(self.members[source], key=lambda i: (-self.lengths[i], i))
+        found = None
+        for give in chain(((i,) for i in own), combinations(own, 2)):
+            size = sum(self.lengths[i] for i in give)
+            found = self._best(size, self.free[source])
+            if found:
+                back, target, item, _ = found
+                self.version[target] += 1
+                self.members[source].difference_update(give)
+                self.members[target].update(give)
+                if item >= 0:
+                    self.members[target].remove(item)
+                    self.members[source].add(item)
+                self.free[source] += size - back
+                self.free[target] -= size - back
+                self._list(target)
+                break
+        self._list(source)
+        return found is not None
 
 
 def pack(lengths: np.ndarray, room: int = LENGTH) -> np.ndarray:
     """The bin of each item: best fit, then local search until the total allows no fewer bins or no
-    exchange out of the SEARCHED emptiest bins raises the squared fill."""
+    exchange out of any bin raises the squared fill."""
     bins = best_fit(lengths, room)
-    free = room - np.bincount(bins, weights=lengths).astype(np.int64)
-    fewest = -(-int(lengths.sum()) // room)
-    while np.count_nonzero(free < room) > fewest:
-        used = np.flatnonzero((free > 0) & (free < room))
-        emptiest = used[np.argsort(-free[used], kind="stable")][:SEARCHED]
-        if not any(_step(lengths, bins, free, int(source)) for source in emptiest):
-            break
+    fewest, used = -(-int(lengths.sum()) // room), len(np.unique(bins))
+    if used <= fewest:
+        return bins
+    search, moved = _Search(lengths, bins, room), True
+    while moved and used > fewest:
+        moved = False
+        for source in sorted(range(len(search.free)), key=lambda k: -search.free[k]):
+            while used > fewest and 0 < search.free[source] < room and search.step(source):
+                moved = True
+                used -= search.free[source] == room
+    for bin_, members in enumerate(search.members):
+        bins[list(members)] = bin_
     return bins
 
 

@@ -57,6 +57,15 @@ def test_local_search_beats_best_fit():
     assert fewer > 0
 
 
+def test_no_exchange_between_any_two_bins_is_left():
+    lengths = np.random.default_rng(0).integers(300, 701, 1500)
+    bins = pack(lengths, 2048)
+    free = 2048 - np.bincount(bins, weights=lengths)[bins]
+    gain = lengths[:, None] - lengths
+    better = (gain > 0) & (gain <= free) & (free[:, None] + gain > free) & (free[:, None] > 0) & (bins[:, None] != bins)
+    assert len(set(bins)) > -(-lengths.sum() // 2048) and not better.any()
+
+
 def test_ids_end_with_the_mark():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     assert token_ids(None, path).tolist() == [0]
