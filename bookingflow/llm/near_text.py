@@ -14,7 +14,8 @@
 
 Defined results: letters A-Z count as lower case; a text shorter than a shingle is one
 shingle; null texts and texts without words have no shingles and link with nothing; rows
-with the same ``doc_id`` are one document. Only ``doc_id`` and ``text`` are read.
+with the same ``doc_id`` are one document; rows without one are never compared, belong to no
+component and are all kept. Only ``doc_id`` and ``text`` are read.
 """
 
 from __future__ import annotations
@@ -204,7 +205,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, miss:
     """One row per document row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id it reaches
     over links of at least ``similarity``, a whole percentage) and ``kept`` (it is that one)."""
     signed = saved(signed_documents(docs), "near-signatures")
-    nodes = saved(signed.where("n_shingles > 0").groupBy("same").agg(F.min("doc_id").alias("node")), "near-nodes")
+    nodes = saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy("same")
+                  .agg(F.min("doc_id").alias("node")), "near-nodes")
     first = signed.join(nodes, (signed["same"] == nodes["same"]) & (signed["doc_id"] == nodes["node"]))
     keys = first.select("node", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -224,14 +226,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, miss:
     more = saved(_exactly(between, texts, similarity), "near-links")
     labels = _labels(links.unionByName(more))
     rows = (signed.select("doc_id", "n_shingles", "same").join(nodes, "same", "left").join(labels, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("label", "node", "doc_id").alias("component_id")))
-    return rows.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+            .select("doc_id", "n_shingles",
+                    F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "node", "doc_id")).alias("component_id")))
+    return rows.withColumn("kept", F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id, columns unchanged."""
-    kept = near_duplicate_groups(docs, similarity).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    """One document of each group of near duplicates, the one with the smallest id, and every row without an
+    id; columns unchanged."""
+    kept = (near_duplicate_groups(docs, similarity).where("kept and doc_id is not null")
+            .select(F.col("doc_id").alias("_kept")).distinct())
+    without_id = docs.where(F.col("doc_id").cast("long").isNull())
+    return docs.join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").unionByName(without_id)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,16 @@ def test_one_document_of_each_group_stays(spark):
     assert near_duplicate_groups(docs.union(docs)).count() == 8
 
 
+def test_rows_without_an_id_stay(spark):
+    text = " ".join(map(str, range(30)))
+    rows = [(None, text), (None, text), (None, "other"), (None, None), (5, text), (7, text)]
+    docs = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
+    assert sorted(map(str, drop_near_duplicates(docs).select("doc_id", "text").collect())) == sorted(
+        map(str, docs.where("doc_id is null or doc_id = 5").select("doc_id", "text").collect()))
+    found = {(r.doc_id, r.component_id, r.kept) for r in near_duplicate_groups(docs).collect()}
+    assert found == {(None, None, True), (5, 5, True), (7, 5, False)}
+
+
 def test_sequential_comparison_misses_few_pairs():
     rng, missed = np.random.default_rng(2), 0
     for _ in range(400):
