@@ -3,15 +3,15 @@
 The repeats are what a suffix array of the corpus shows as neighbours with a long common
 prefix. Only equality up to ``width`` bytes matters, so suffixes are ordered no further, and
 only by most-significant-digit passes: each pass splits the groups of the last one by the next
-digit, and a suffix that is alone in its group leaves. What is still grouped after the last
-digit are exactly the repeated strings of ``width`` bytes. The digits of a suffix are
+digit, and suffixes that are alone in their group leave. What is still grouped after the last
+digit are exactly the repeated strings of ``width`` bytes.
 
-1. its anchor: the least hash of the half-length strings in its first ``width`` bytes. Equal
-   suffixes have equal anchors, and neighbours mostly share theirs, so a stretch of
-   suffixes travels as one row;
-2. the whole stretch that it lies in. Of equal stretches only the first can hold a string
-   that is new; it goes on if its anchor has other stretches too;
-3. its first ``width`` bytes.
+Neighbouring suffixes share most of their bytes, so they pass in blocks, one row each. The
+digit of a block is a string that all its suffixes hold at the same place. The first pass
+takes the least hash of the half-length strings in a suffix's first ``width`` bytes: equal
+suffixes have it at the same distance, and neighbours mostly share it. Later passes take blocks
+of fewer suffixes around that place, hence longer strings, down to single suffixes. Of
+blocks whose bytes are all equal only the first goes on, and only if its digit is in others too.
 
 Only digests travel between documents, and each is reduced to its first document where it
 arises, so a passage that many documents share never gathers in one task. Copies of a whole
@@ -27,6 +27,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
+from operator import itemgetter
 from zlib import crc32
 
 import numpy as np
@@ -41,6 +44,8 @@ from bookingflow.session import Tables
 WIDTH = 100
 #: Suffixes of a text that are looked at together.
 SLICE = 2**20
+#: Suffixes that pass together after the first pass.
+BLOCKS = (8, 1)
 
 _BYTES = np.random.default_rng(5).integers(0, 2**63, 256).astype(np.uint64)
 _STEP = 0x9E3779B97F4A7C15
@@ -64,9 +69,9 @@ def _string_hashes(data: np.ndarray, length: int) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(32))
 
 
-def stretches(data: bytes, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Anchors of the text's suffixes, slice by slice: (anchor, first suffix, number of suffixes, number of places
-    where the anchor lies) for each stretch of neighbours with one anchor."""
+def anchored(data: bytes, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The text's suffixes in blocks of neighbours with one anchor, slice by slice: (hash at the anchor, first
+    suffix, number of suffixes, place of the anchor) of each block."""
     half, suffixes = width // 2, len(data) - width + 1
     span = width - half + 1
     for at in range(0, suffixes, SLICE):
@@ -77,12 +82,9 @@ def stretches(data: bytes, width: int) -> Iterator[tuple[np.ndarray, np.ndarray,
             more = min(have, span - have)
             least = np.minimum(least[:len(least) - more], least[more:])
             have += more
-        places = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        anchors = hashes[(least[places] & _PLACE).astype(np.int64)]
-        first = np.flatnonzero(np.r_[True, anchors[1:] != anchors[:-1]])
-        starts = places[first]
-        yield (anchors[first].astype(np.int64), starts + at, np.diff(np.r_[starts, len(least)]),
-               np.diff(np.r_[first, len(anchors)]))
+        starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        places = (least[starts] & _PLACE).astype(np.int64)
+        yield hashes[places].astype(np.int64), starts + at, np.diff(np.r_[starts, len(least)]), places + at
 
 
 def _signed(docs: DataFrame, width: int) -> DataFrame:
@@ -92,60 +94,75 @@ def _signed(docs: DataFrame, width: int) -> DataFrame:
             out = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 data = _text_bytes(text)
-                found = [(a, p) for a, _, _, p in stretches(data, width)]
+                found = [np.unique(a, return_counts=True) for a, _, _, _ in anchored(data, width)]
                 anchors, at = np.unique(np.concatenate([np.empty(0, np.int64), *(a for a, _ in found)]), return_inverse=True)
-                places = np.bincount(at, np.concatenate([np.empty(0, np.int64), *(p for _, p in found)]), len(anchors))
+                blocks = np.bincount(at, np.concatenate([np.empty(0, np.int64), *(n for _, n in found)]), len(anchors))
                 out.append((doc, crc32(data), len(data), xxhash.xxh3_128_digest(data), hashlib.sha256(data).hexdigest(),
-                            anchors, anchors[places > 1]))
+                            anchors, anchors[blocks > 1]))
             yield pd.DataFrame(out, columns=["doc_id", "tag", "n_bytes", "same", "sha256", "anchors", "again"])
 
     return docs.mapInPandas(sign, "doc_id long, tag long, n_bytes long, same binary, sha256 string, "
                                   "anchors array<long>, again array<long>")
 
 
-def _marked_stretches(texts: DataFrame, width: int) -> DataFrame:
-    """The stretches of each text whose anchor is among its ``marks``, cut to those that one place of the anchor
-    can hold. ``stretch`` is a digest of all their bytes, or null where the text held the same before."""
-    most = width - width // 2 + 1
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for doc, tag, text, marks in zip(batch["doc_id"], batch["tag"], batch["text"], batch["marks"]):
-                data, seen = _text_bytes(text), set()
-                for anchors, starts, counts, places in stretches(data, width):
-                    held = np.isin(anchors, marks)
-                    for anchor, start, count, loose in zip(*(x[held].tolist() for x in (anchors, starts, counts, places > 1))):
-                        for at in range(start, start + count, most):
-                            n = min(most, start + count - at)
-                            digest = xxhash.xxh3_128_digest(data[at:at + n + width - 1])
-                            out.append((anchor, None if digest in seen else digest, doc, tag, at, n, loose))
-                            seen.add(digest)
-            yield pd.DataFrame(out, columns=["anchor", "stretch", "doc_id", "tag", "start", "n", "loose"])
-
-    return texts.mapInPandas(find, "anchor long, stretch binary, doc_id long, tag long, start int, n int, loose boolean")
-
-
-def _strings(texts: DataFrame, width: int) -> DataFrame:
-    """A digest of every string of ``width`` bytes that starts in the text's ``open`` stretches, or null where
-    another of them held it before."""
+def _blocks(data: bytes, width: int, size: int, given) -> Iterator[tuple[int, int, int, int]]:
+    """(digit, first suffix, number of suffixes, anchor) of the given (first suffix, number, anchor) cut to blocks
+    of ``size``, which lie at the same distances from every anchor."""
+    for start, n, place in given:
+        last = start + n - 1
+        while last >= start:
+            # The block holds the suffixes from ``low`` on that are as near to the anchor as ``high``.
+            high = place - (place - last) // size * size
+            low = high - size + 1
+            first = max(low, start)
+            yield xxhash.xxh3_64_intdigest(data[high:low + width]) >> 1, first, last - first + 1, place
+            last = low - 1
+
+
+def _rows(texts: DataFrame, width: int, size: int | None) -> DataFrame:
+    """The suffixes to order next, in blocks of at most ``size``: those in ``open``, or without a size those whose
+    anchor is in ``marks``. ``whole`` is a digest of all the block's bytes, or null for stretches of blocks that the
+    text held before."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for doc, tag, text, open_ in zip(batch["doc_id"], batch["tag"], batch["text"], batch["open"]):
+            for doc, tag, text, chosen in zip(batch["doc_id"], batch["tag"], batch["text"], batch["chosen"]):
                 data, seen = _text_bytes(text), set()
-                for start, n in sorted((r["start"], r["n"]) for r in open_):
-                    for at in range(start, start + n):
-                        digest = xxhash.xxh3_128_digest(data[at:at + width])
-                        out.append((None if digest in seen else digest, doc, tag, at))
-                        seen.add(digest)
-            yield pd.DataFrame(out, columns=["string", "doc_id", "tag", "start"])
-
-    return texts.mapInPandas(cut, "string binary, doc_id long, tag long, start int")
+                if size:
+                    blocks = _blocks(data, width, size, sorted((r["start"], r["n"], r["place"]) for r in chosen))
+                else:
+                    blocks = chain.from_iterable(zip(*(x[np.isin(part[0], chosen)].tolist() for x in part))
+                                                 for part in anchored(data, width))
+                for digit, start, n, place in sorted(blocks, key=itemgetter(1)):
+                    whole = xxhash.xxh3_128_digest(data[start:start + n + width - 1])
+                    if whole not in seen:
+                        seen.add(whole)
+                        out.append((digit, whole, doc, tag, start, n, place))
+                    elif out[-1][1] is None and out[-1][4] + out[-1][5] == start:
+                        out[-1] = (*out[-1][:5], out[-1][5] + n, place)
+                    else:
+                        out.append((0, None, doc, tag, start, n, place))
+            yield pd.DataFrame(out, columns=["digit", "whole", "doc_id", "tag", "start", "n", "place"])
+
+    return texts.mapInPandas(cut, "digit long, whole binary, doc_id long, tag long, start int, n int, place int")
+
+
+def _pass(rows: DataFrame) -> DataFrame:
+    """Per document the blocks that an earlier one holds (``gone``) and those to split further (``open``)."""
+    rows = saved(rows, "suffix-blocks")
+    groups = saved(rows.where("whole is not null").groupBy("digit", "whole").agg(F.min("doc_id").alias("first")),
+                   "suffix-groups")
+    several = groups.groupBy("digit").count().where("count > 1").select("digit", F.lit(True).alias("several"))
+    block, later = F.struct("start", "n", "place"), F.col("doc_id") > F.col("first")
+    ordered = (rows.join(groups.join(several, "digit", "left"), ["digit", "whole"]).where(later | F.col("several"))
+               .select("doc_id", "tag", F.when(later, block).alias("gone"), F.when(~later, block).alias("open")))
+    repeated = rows.where("whole is null").select("doc_id", "tag", block.alias("gone"), F.lit(None).alias("open"))
+    return saved(ordered.unionByName(repeated).groupBy("doc_id", "tag").agg(
+        F.collect_list("gone").alias("gone"), F.collect_list("open").alias("open")), "suffix-pass")
 
 
 def _without(texts: DataFrame, width: int) -> DataFrame:
-    """What is left of each text without the strings that start in its ``gone`` stretches."""
+    """What is left of each text without the strings that start in its ``gone`` blocks."""
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
@@ -183,28 +200,14 @@ def without_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     tagged = own.withColumn("tag", F.crc32(F.coalesce("text", F.lit(""))))
     texts = saved(tagged.join(marks, key).dropDuplicates(key), "suffix-texts")
 
-    runs = saved(_marked_stretches(texts, width), "suffix-stretches")
-    groups = saved(runs.where("stretch is not null").groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first")),
-                   "suffix-groups")
-    several = groups.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("several"))
-    sorted_ = runs.join(groups.join(several, "anchor", "left"), ["anchor", "stretch"])
-    place = F.struct("start", "n")
-    settled = saved(sorted_.groupBy(*key).agg(
-        F.collect_list(F.when(F.col("doc_id") > F.col("first"), place)).alias("gone"),
-        F.collect_list(F.when((F.col("doc_id") == F.col("first")) & (F.col("loose") | F.col("several")), place)).alias("open")),
-        "suffix-settled")
-
-    strings = saved(_strings(texts.join(settled.where("size(open) > 0"), key).select(*key, "text", "open"), width),
-                    "suffix-strings")
-    repeated = saved(strings.where("string is not null").groupBy("string")
-                     .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                     .where("first < last").select("string", "first"), "suffix-repeated")
-    single = F.struct("start", F.lit(1).alias("n"))
-    gone = (settled.select(*key, F.explode("gone").alias("place"))
-            .unionByName(runs.where("stretch is null").select(*key, place.alias("place")))
-            .unionByName(strings.where("string is null").select(*key, single.alias("place")))
-            .unionByName(strings.join(repeated, "string").where("doc_id > first").select(*key, single.alias("place")))
-            .groupBy(*key).agg(F.collect_list("place").alias("gone")))
+    done = _pass(_rows(texts.withColumnRenamed("marks", "chosen"), width, None))
+    passes = [done]
+    for size in BLOCKS:
+        open_ = done.where("size(open) > 0").select(*key, F.col("open").alias("chosen"))
+        done = _pass(_rows(texts.drop("marks").join(open_, key), width, size))
+        passes.append(done)
+    gone = (reduce(DataFrame.unionByName, passes).where("size(gone) > 0")
+            .groupBy(*key).agg(F.flatten(F.collect_list("gone")).alias("gone")))
     rest = _without(texts.join(gone, key).select(*key, "text", "gone"), width)
 
     copy = (F.col("doc_id") > F.col("original")) & (F.col("n_bytes") >= width)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from bookingflow.llm import byte_repeats
-from bookingflow.llm.byte_repeats import stretches, without_repeated_bytes
+from bookingflow.llm.byte_repeats import anchored, without_repeated_bytes
 
 SCHEMA = "doc_id long, text string, tag string, same string"
 
@@ -70,6 +70,6 @@ def test_empty_table_repeated_rows_and_rows_without_an_id(spark, rows):
 def test_equal_strings_have_equal_anchors():
     data = np.random.default_rng(1).integers(97, 100, 400).astype(np.uint8).tobytes()
     def anchors(text):
-        return np.concatenate([np.repeat(a, n) for a, _, n, _ in stretches(text, 100)])
+        return np.concatenate([np.repeat(a, n) for a, _, n, _ in anchored(text, 100)])
     assert (anchors(data) == anchors(b"other" + data)[5:]).all() and len(anchors(data)) == 301
-    assert not list(stretches(data[:99], 100))
+    assert not list(anchored(data[:99], 100))
