@@ -121,7 +121,7 @@ def _blocks(data: bytes, width: int, size: int, given) -> Iterator[tuple[int, in
 
 def _rows(texts: DataFrame, width: int, size: int | None) -> DataFrame:
     """The suffixes to order next, in blocks of at most ``size``: those in ``open``, or without a size those whose
-    anchor is in ``marks``. ``whole`` is a digest of all the block's bytes, or null for stretches of blocks that the
+    anchor is in ``chosen``. ``whole`` is a digest of all the block's bytes, or null for stretches of blocks that the
     text held before."""
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -194,17 +194,17 @@ def without_repeated_bytes(docs: DataFrame, width: int = WIDTH) -> DataFrame:
 
     anchors = originals.select(*key, F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    marks = (anchors.join(shared, "anchor").select(*key, "anchor")
-             .unionByName(originals.select(*key, F.explode("again").alias("anchor")))
-             .groupBy(*key).agg(F.collect_set("anchor").alias("marks")))
+    marks = saved(anchors.join(shared, "anchor").select(*key, "anchor")
+                  .unionByName(originals.select(*key, F.explode("again").alias("anchor")))
+                  .groupBy(*key).agg(F.collect_set("anchor").alias("chosen")), "suffix-marks")
     tagged = own.withColumn("tag", F.crc32(F.coalesce("text", F.lit(""))))
     texts = saved(tagged.join(marks, key).dropDuplicates(key), "suffix-texts")
 
-    done = _pass(_rows(texts.withColumnRenamed("marks", "chosen"), width, None))
+    done = _pass(_rows(texts, width, None))
     passes = [done]
     for size in BLOCKS:
         open_ = done.where("size(open) > 0").select(*key, F.col("open").alias("chosen"))
-        done = _pass(_rows(texts.drop("marks").join(open_, key), width, size))
+        done = _pass(_rows(texts.drop("chosen").join(open_, key), width, size))
         passes.append(done)
     gone = (reduce(DataFrame.unionByName, passes).where("size(gone) > 0")
             .groupBy(*key).agg(F.flatten(F.collect_list("gone")).alias("gone")))

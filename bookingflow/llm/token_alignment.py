@@ -34,87 +34,98 @@ from bookingflow.llm.saved import saved
 from bookingflow.session import Tables
 
 PIECES = "piece_bpe_32k.model"
+#: Ends compared at first on a diagonal.
+FIRST = 4
 #: Pairs of ids whose counts every task holds.
 HELD = 300_000
 #: Links that one counting step of a task takes together.
 STEP = 2_000_000
 
 
+class _Vocabulary:
+    """The bytes of each id, their number, and the id as text."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.tokens, self.names = tokens, [str(i) for i in range(len(tokens))]
+        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+
+    def ends(self, ids: list[int]) -> list[int]:
+        return self.sizes[np.array(ids, np.int64)].cumsum().tolist()
+
+    def gives(self, ids: list[int], data: bytes) -> bool:
+        return b"".join([self.tokens[i] for i in ids]) == data
+
+
 @cache
-def _byte_level(path: str) -> tuple[list[bytes], np.ndarray]:
-    """The bytes of each id and their number."""
-    with open(path, "rb") as lines:
-        tokens = [base64.b64decode(line.split()[0]) for line in lines]
-    return tokens, np.fromiter(map(len, tokens), np.int64, len(tokens))
+def byte_level(folder: str) -> _Vocabulary:
+    with open(os.path.join(folder, RANKS), "rb") as lines:
+        return _Vocabulary([base64.b64decode(line.split()[0]) for line in lines])
 
 
 @cache
-def _pieces(path: str) -> tuple[SentencePieceProcessor, list[bytes], np.ndarray]:
-    """The encoder, the bytes of each id and their number."""
-    model = SentencePieceProcessor(model_file=path)
+def sentence_pieces(folder: str) -> tuple[_Vocabulary, SentencePieceProcessor]:
+    model = SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    tokens = [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
-              for i, name in enumerate(names)]
-    return model, tokens, np.fromiter(map(len, tokens), np.int64, len(tokens))
+    return _Vocabulary([bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
+                        for i, name in enumerate(names)]), model
 
 
-def encoded(text: str | None, folder: str) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Ids and ends of the A tokens, then of the B tokens, of a space and the text."""
-    none: tuple[list[int], ...] = ([], [], [], [])
+def encoded(text: str | None, folder: str) -> tuple[list[int], list[int]]:
+    """Ids of the A and of the B tokens of a space and the text."""
     if not text:
-        return none
+        return [], []
     spaced = " " + text
+    a = token_ids(spaced, os.path.join(folder, RANKS))[:-1].tolist()
+    vocabulary, model = sentence_pieces(folder)
+    b = model.encode(text, num_threads=1)
     data = spaced.encode("utf-8", "replace")
-    tokens_a, sizes_a = _byte_level(os.path.join(folder, RANKS))
-    model, tokens_b, sizes_b = _pieces(os.path.join(folder, PIECES))
-    a = token_ids(spaced, os.path.join(folder, RANKS))[:-1]
-    b = np.array(model.encode(text, num_threads=1), np.int64)
-    ids_a, ids_b = a.tolist(), b.tolist()
-    if b"".join([tokens_a[i] for i in ids_a]) != data or b"".join([tokens_b[i] for i in ids_b]) != data:
-        return none
-    return ids_a, np.cumsum(sizes_a[a]).tolist(), ids_b, np.cumsum(sizes_b[b]).tolist()
-
-
-def aligned(a: list[int], b: list[int]) -> Iterator[tuple[bool, int, int, int, int]]:
-    """Cut two lists of ends, both rising to the same last one, where they agree: (True, from, to, from, to) for a
-    stretch of groups of one token each, (False, from, to, from, to) for any other group."""
-    i = j = 0
-    while i < len(a):
-        if a[i] == b[j]:
-            n, step, most = 1, 1, min(len(a) - i, len(b) - j)
-            while n < most and a[i + n:i + n + step] == b[j + n:j + n + step]:
-                n, step = n + step, 2 * step
-            n = min(n, most)
-            while step:  # the ends part within the last stretch tried
-                if n + step <= most and a[i + n:i + n + step] == b[j + n:j + n + step]:
-                    n += step
+    return (a, b) if vocabulary.gives(b, data) and byte_level(folder).gives(a, data) else ([], [])
+
+
+def aligned(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
+    """Cut two lists of ends, both rising to the same last one, where they agree: (from, to, from, to) for each
+    stretch of groups of one token each, whose first ends are equal, and for each other group."""
+    out, i, j, last = [], 0, 0, len(a)
+    while i < last:
+        x, y = a[i], b[j]
+        k, m = i + 1, j + 1
+        if x == y:
+            step = FIRST
+            while k < last and a[k:k + step] == b[m:m + step]:
+                k, m, step = k + step, m + step, 2 * step
+            while step > 1:  # the ends part within the last stretch tried
                 step //= 2
-            yield True, i, i + n, j, j + n
-            i, j = i + n, j + n
+                if k < last and a[k:k + step] == b[m:m + step]:
+                    k, m = k + step, m + step
+            k, m = min(k, last), min(m, len(b))
         else:
-            x, y = i, j
-            while a[x] != b[y]:
-                if a[x] < b[y]:
-                    x += 1
+            while x != y:
+                if x < y:
+                    x = a[k]
+                    k += 1
                 else:
-                    y += 1
-            yield False, i, x + 1, j, y + 1
-            i, j = x + 1, y + 1
-
-
-def _groups(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> tuple[str, list[int], list[int]]:
-    """All groups as text, and the last A and B id of each."""
-    names_a, names_b = list(map(str, ids_a)), list(map(str, ids_b))
+                    y = b[m]
+                    m += 1
+        out.append((i, k, j, m))
+        i, j = k, m
+    return out
+
+
+def token_groups(a: list[int], b: list[int], folder: str) -> tuple[str, list[int], list[int]]:
+    """All groups of A and B ids as text, and the last A and B id of each."""
+    of_a, of_b = byte_level(folder), sentence_pieces(folder)[0]
+    names_a, names_b = [of_a.names[i] for i in a], [of_b.names[i] for i in b]
+    ends_a, ends_b = of_a.ends(a), of_b.ends(b)
     text, last_a, last_b = [], [], []
-    for single, i, i2, j, j2 in aligned(ends_a, ends_b):
-        if single:
+    for i, i2, j, j2 in aligned(ends_a, ends_b):
+        if ends_a[i] == ends_b[j]:
             text += map("|".join, zip(names_a[i:i2], names_b[j:j2]))
-            last_a += ids_a[i:i2]
-            last_b += ids_b[j:j2]
+            last_a += a[i:i2]
+            last_b += b[j:j2]
         else:
             text.append(",".join(names_a[i:i2]) + "|" + ",".join(names_b[j:j2]))
-            last_a.append(ids_a[i2 - 1])
-            last_b.append(ids_b[j2 - 1])
+            last_a.append(a[i2 - 1])
+            last_b.append(b[j2 - 1])
     return ";".join(text), last_a, last_b
 
 
@@ -125,10 +136,10 @@ def linked_documents(docs: DataFrame, folder: str) -> DataFrame:
             for at in range(0, len(batch), 500):
                 part, out = batch.iloc[at:at + 500], []
                 for row, doc, text in zip(part["row"], part["doc_id"], part["text"]):
-                    tokens = encoded(text, folder)
-                    groups, last_a, last_b = _groups(*tokens)
+                    a, b = encoded(text, folder)
+                    groups, last_a, last_b = token_groups(a, b, folder)
                     digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
-                    out.append((row, doc, len(tokens[0]), len(tokens[2]), len(last_a), digest,
+                    out.append((row, doc, len(a), len(b), len(last_a), digest,
                                 np.array(last_a, np.int32), np.array(last_b, np.int32)))
                 yield pd.DataFrame(out, columns=["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
 

@@ -82,8 +82,8 @@ def test_stretches_cover_both_lists():
         n = pick.randrange(1, 90)
         a, b = ([*sorted(pick.sample(range(1, n), int(pick.random() ** 0.3 * (n - 1)))), n] for _ in "ab")
         i = j = 0
-        for single, i1, i2, j1, j2 in aligned(a, b):
+        for i1, i2, j1, j2 in aligned(a, b):
             assert (i1, j1) == (i, j) and a[i2 - 1] == b[j2 - 1]
-            assert a[i1:i2] == b[j1:j2] if single else len(set(a[i1:i2]) & set(b[j1:j2])) == 1
+            assert a[i1:i2] == b[j1:j2] if a[i1] == b[j1] else len(set(a[i1:i2]) & set(b[j1:j2])) == 1
             i, j = i2, j2
         assert (i, j) == (len(a), len(b))
