@@ -2,15 +2,17 @@
 
 1. Every text becomes a set of hashed shingles, a MinHash signature and one key per band
    of the signature. Documents with equal sets are one node from here on.
-2. Nodes that share a band key are candidates. Each shared bucket is first compared only
-   with its hub, the member that shares most buckets, so a large group of near copies costs
+2. Nodes that share a band key are candidates. Each is first compared only with its best hub,
+   the member of its buckets that shares most buckets, so a large group of near copies costs
    one comparison a member and mostly becomes one component.
 3. In buckets that still hold several components, the members outside the largest one are
    compared with all members, in blocks of bounded size, so no candidate link between
-   components is left out and no pair inside a component is looked at.
+   components is left out and no pair inside a component is looked at. Blocks return which
+   components are linked, not which pairs.
 4. Comparisons are sequential: after each batch of signature values, a pair whose posterior
    chance of reaching the similarity is below the chosen miss probability is dropped. The
-   survivors' whole shingle sets are compared exactly; only those links count.
+   survivors' whole shingle sets are compared exactly; only those links count. Sets travel as
+   hashes, once to each task that needs them.
 
 Defined results: letters A-Z count as lower case; a text shorter than a shingle is one
 shingle; null texts and texts without words have no shingles and link with nothing; rows
@@ -42,8 +44,10 @@ BATCH = 32
 BAND = 5
 #: Largest blocks compared at once: members outside a bucket's main component, and all members.
 OUTSIDE, MEMBERS = 1000, 4000
-#: Rows of blocks that one group of a task holds.
-TASK_ROWS = 20_000
+#: Shingles that weigh as much as a member in these blocks.
+WEIGHT = 2000
+#: Members and shingles that one group of a task holds.
+TASK_ROWS, TASK_SHINGLES = 20_000, 10_000_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(1).integers(0, 2**31, VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -74,14 +78,15 @@ def signature(hashes: np.ndarray) -> np.ndarray:
 
 @lru_cache
 def least_matches(similarity: float, miss: float) -> list[int]:
-    """For each batch, the fewest equal signature values so far at which the chance that a pair reaches
-    ``similarity``, given an even prior, is at least ``miss``."""
+    """For each batch, the fewest equal signature values so far that leave a pair its chance to reach
+    ``similarity``. Candidates share a bucket, so the prior leans to similar pairs: Beta(1, 0). A pair just
+    similar enough then falls below with a chance under an equal part of ``miss``."""
     out = []
     for n in range(BATCH, VALUES + 1, BATCH):
         chance, matches = 0.0, -1
-        while chance < miss:
+        while chance < miss * BATCH / VALUES:
             matches += 1
-            chance += comb(n + 1, matches) * similarity**matches * (1 - similarity) ** (n + 1 - matches)
+            chance += comb(n, matches) * similarity**matches * (1 - similarity) ** (n - matches)
         out.append(matches)
     return out
 
@@ -117,22 +122,43 @@ def signed_documents(docs: DataFrame) -> DataFrame:
         sign, "doc_id long, n_shingles long, same binary, signature binary, bands array<long>")
 
 
-def _sequentially(pairs: DataFrame, signatures: DataFrame, similarity: float, miss: float) -> DataFrame:
-    """The pairs (a, b) whose signatures leave a chance of reaching the similarity."""
-    def prune(batches):
+def _sets(candidates: DataFrame) -> DataFrame:
+    """``node``, ``signature`` and the shingle hashes of each candidate's text."""
+    def hash_(batches):
+        for batch in batches:
+            yield pd.DataFrame({"node": batch["node"], "signature": batch["signature"],
+                                "hashes": [shingles(text).tobytes() for text in batch["text"]]})
+
+    return candidates.mapInPandas(hash_, "node long, signature binary, hashes binary")
+
+
+def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two shingle sets share ``percent`` of their union."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= percent * (len(a) + len(b) - both)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """The pairs (a, b) that reach the similarity."""
+    percent = round(100 * similarity)
+
+    def confirm(batches):
         for batch in batches:
             if len(batch):
-                yield batch.iloc[may_reach(_signatures(batch["sa"]), _signatures(batch["sb"]), similarity, miss)][["a", "b"]]
+                batch = batch.iloc[may_reach(_signatures(batch["sa"]), _signatures(batch["sb"]), similarity, miss)]
+                keep = [_similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent)
+                        for x, y in zip(batch["ha"], batch["hb"])]
+                yield batch[["a", "b"]][np.array(keep, dtype=bool)]
 
-    sides = [signatures.select(F.col("node").alias(x), F.col("signature").alias(f"s{x}")) for x in "ab"]
-    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(prune, "a long, b long")
+    sides = [sets.select(F.col("node").alias(x), F.col("signature").alias(f"s{x}"), F.col("hashes").alias(f"h{x}")) for x in "ab"]
+    return pairs.join(sides[0], "a").join(sides[1], "b").mapInPandas(confirm, "a long, b long")
 
 
-def _across_components(members: DataFrame, labels: DataFrame, signatures: DataFrame, similarity: float,
-                       miss: float) -> DataFrame:
-    """Surviving candidate pairs between different components."""
+def _across_components(members: DataFrame, labels: DataFrame, sets: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """Pairs (a, b) of linked components, each named by its label."""
+    percent = round(100 * similarity)
     marked = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    parts = marked.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"))
+    parts = marked.groupBy("key", "label").agg(F.sum(F.ceil(F.col("n_shingles") / WEIGHT)).alias("n"))
     mixed = (parts.groupBy("key").agg(F.max(F.struct("n", "label")).alias("main"), F.sum("n").alias("total"),
                                       F.count(F.lit(1)).alias("parts")).where("parts > 1")
              .select("key", F.col("main.label").alias("main"),
@@ -141,58 +167,47 @@ def _across_components(members: DataFrame, labels: DataFrame, signatures: DataFr
     inside = marked.join(mixed, "key")
     spot = F.xxhash64("node")
     # A member outside the main component stands in one row of blocks, every member in one column of them.
+    columns = ["key", "band", "node", "label", "main", "n_shingles"]
     outside = inside.where("label <> main").select(
-        "key", "band", "node", "label", F.lit(True).alias("outside"), F.pmod(spot, "rows").cast("int").alias("i"),
+        *columns, F.lit(True).alias("outside"), F.pmod(spot, "rows").cast("int").alias("i"),
         F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("j"))
     everyone = inside.select(
-        "key", "band", "node", "label", F.lit(False).alias("outside"),
+        *columns, F.lit(False).alias("outside"),
         F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("i"), F.pmod(spot, "columns").cast("int").alias("j"))
     blocks = saved(outside.unionByName(everyone), "near-blocks")
-    tasks = max(1, blocks.count() // TASK_ROWS)
-
-    def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((0, 2), np.int64)]
-        for (_, _, _, band), block in frame.groupby(["key", "i", "j", "band"], sort=False):
+    rows, held = blocks.agg(F.count(F.lit(1)), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    tasks = 1 + max(rows // TASK_ROWS, held // TASK_SHINGLES)
+    # Blocks around one main component mostly have the same members, so they share a task.
+    blocks = blocks.withColumn("task", F.pmod(F.xxhash64("main", "i", "j"), F.lit(tasks))).drop("main", "n_shingles")
+
+    def compare(blocks: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        place = pd.Series(np.arange(len(sets)), index=sets["node"]).groupby(level=0).first()
+        signatures = _signatures(sets["signature"])
+        hashes = [np.frombuffer(x, np.uint64) for x in sets["hashes"]]
+        names, label = np.unique(blocks["label"].to_numpy(), return_inverse=True)
+        blocks = blocks.assign(label=label, at=place.loc[blocks["node"]].to_numpy())
+        root = np.arange(len(names))  # the smallest component that each one is linked with
+        for (_, _, _, band), block in blocks.groupby(["key", "i", "j", "band"], sort=False):
             left, right = block[block["outside"]], block[~block["outside"]]
-            if not len(left) or not len(right):
-                continue
-            sl, sr = _signatures(left["signature"]), _signatures(right["signature"])
-            ids, labels_, mains = right["node"].to_numpy(), right["label"].to_numpy(), set(left["node"])
-            twice = np.array([x in mains for x in ids])
-            for node, label, own in zip(left["node"], left["label"], sl):
+            ids, labels_, at = (right[c].to_numpy() for c in ("node", "label", "at"))
+            twice = np.isin(ids, left["node"].to_numpy())
+            for node, label, own in zip(left["node"], left["label"], left["at"]):
                 # Two members outside the main component would meet twice; the smaller id looks for the larger.
-                other = np.flatnonzero((labels_ != label) & ~(twice & (ids < node)))
-                near = other[may_reach(np.broadcast_to(own, (len(other), VALUES)), sr[other], similarity, miss)]
+                other = np.flatnonzero((root[labels_] != root[label]) & ~(twice & (ids < node)))
+                mine = signatures[own]
+                near = other[may_reach(np.broadcast_to(mine, (len(other), VALUES)), signatures[at[other]], similarity, miss)]
                 if band and len(near):  # pairs that meet in an earlier band are compared there
-                    equal = (sr[near, :band * BAND] == own[:band * BAND]).reshape(len(near), band, BAND)
+                    equal = (signatures[at[near], :band * BAND] == mine[:band * BAND]).reshape(len(near), band, BAND)
                     near = near[~equal.all(axis=2).any(axis=1)]
-                found.append(np.stack([np.minimum(ids[near], node), np.maximum(ids[near], node)], axis=1))
-        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
-
-    return (blocks.join(signatures.select("node", "signature"), "node")
-            .groupBy(F.pmod(F.xxhash64("key", "i", "j"), F.lit(tasks)).alias("task"))
-            .applyInPandas(compare, "a long, b long").distinct())
-
-
-def _exactly(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose whole shingle sets reach the similarity."""
-    percent = round(100 * similarity)
-
-    def confirm(batches):
-        known: dict[int, np.ndarray] = {}
-        for batch in batches:
-            keep = []
-            for a, b, ta, tb in zip(batch["a"], batch["b"], batch["ta"], batch["tb"]):
-                if a not in known:
-                    known = {a: shingles(ta)}
-                x, y = known[a], shingles(tb)
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch[["a", "b"]][np.array(keep, dtype=bool)]
+                for k in near.tolist():
+                    x, y = sorted((root[label], root[labels_[k]]))
+                    if x != y and _similar(hashes[own], hashes[at[k]], percent):
+                        root[root == y] = x
+        return pd.DataFrame({"a": names[root], "b": names})[root != np.arange(len(names))]
 
-    sides = [texts.select(F.col("doc_id").alias(x), F.col("text").alias(f"t{x}")) for x in "ab"]
-    joined = pairs.join(sides[1], "b").join(sides[0], "a").select("a", "b", "ta", "tb")
-    return joined.mapInPandas(confirm, "a long, b long")
+    needed = (blocks.select(F.col("task").alias("for_task"), F.col("node").alias("member")).distinct()
+              .join(sets, F.col("member") == F.col("node")).drop("member"))
+    return blocks.groupBy("task").cogroup(needed.groupBy("for_task")).applyInPandas(compare, "a long, b long")
 
 
 def _labels(links: DataFrame) -> DataFrame:
@@ -208,22 +223,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY, miss:
     nodes = saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy("same")
                   .agg(F.min("doc_id").alias("node")), "near-nodes")
     first = signed.join(nodes, (signed["same"] == nodes["same"]) & (signed["doc_id"] == nodes["node"]))
-    keys = first.select("node", F.posexplode("bands").alias("band", "key"))
+    keys = first.select("node", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = saved(keys.join(shared, "key"), "near-buckets")
-    candidates = members.select("node").distinct()
-    signatures = saved(first.select("node", "signature").join(candidates, "node", "left_semi"), "near-candidates")
-    texts = saved(docs.select(F.col("doc_id").cast("long"), "text")
-                  .join(candidates, F.col("doc_id") == F.col("node"), "left_semi"), "near-texts")
+    candidates = first.select("node", "signature").join(members.select("node").distinct(), "node", "left_semi")
+    sets = saved(_sets(docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(candidates, "node")), "near-sets")
 
     degree = members.groupBy("node").agg(F.sum("size").alias("degree"))
-    hubs = (members.join(degree, "node").groupBy("key").agg(F.max(F.struct("degree", -F.col("node"))).alias("top"))
-            .select("key", (-F.col("top.col2")).alias("hub")))
-    star = (members.join(hubs, "key").where("hub <> node")
-            .select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct())
-    links = saved(_exactly(_sequentially(star, signatures, similarity, miss), texts, similarity), "near-links")
-    between = _across_components(members, _labels(links), signatures, similarity, miss)
-    more = saved(_exactly(between, texts, similarity), "near-links")
+    ranked = members.join(degree, "node").select("key", "node", F.struct("degree", (-F.col("node")).alias("turned")).alias("rank"))
+    hubs = ranked.groupBy("key").agg(F.max("rank").alias("top"))
+    best = ranked.join(hubs, "key").groupBy("node").agg(F.max("top").alias("top")).select("node", (-F.col("top.turned")).alias("hub"))
+    star = best.where("hub <> node").select(F.col("node").alias("a"), F.col("hub").alias("b"))
+    links = saved(_confirmed(star, sets, similarity, miss), "near-links")
+    more = saved(_across_components(members, _labels(links), sets, similarity, miss), "near-links")
     labels = _labels(links.unionByName(more))
     rows = (signed.select("doc_id", "n_shingles", "same").join(nodes, "same", "left").join(labels, "node", "left")
             .select("doc_id", "n_shingles",

@@ -80,3 +80,12 @@ def test_sequential_comparison_misses_few_pairs():
         missed += len(near_text.may_reach(x, y, 0.85, 1e-4)) == 0
     assert missed == 0 and least_matches(0.85, 1e-4)[-1] > 85
     assert len(shingles("a b c d e f")) == 2
+
+
+def test_miss_rate_at_the_least_similarity():
+    rng, missed, pairs = np.random.default_rng(7), 0, 6000
+    for _ in range(pairs):
+        common, own = rng.integers(0, 2**63, 340).astype(np.uint64), rng.integers(0, 2**63, (2, 30)).astype(np.uint64)
+        x, y = (signature(np.r_[common, part])[None] for part in own)
+        missed += len(near_text.may_reach(x, y, 0.85, 1e-3)) == 0
+    assert missed <= 15  # 6 would be the chosen rate
