@@ -2,10 +2,11 @@
 
 Documents with equal texts form a group that stays in one shard. A group is a vector
 (bytes, tokens, rows); vectors are placed one by one, largest first, in the shard whose
-residual capacity takes them and has the highest dot product with them. Only a bounded table of vectors
+residual capacity takes them and has the highest dot product with them. Exchanges between the
+shards that differ most then even out what is left. Only a bounded table of vectors
 is placed on the driver: groups above a fixed share of the corpus keep a vector of their
 own (there can only be so many), all smaller ones are bundled by hash into a fixed number
-of vectors. A group too large for one shard is split by document id.
+of vectors. Only a group with more bytes than one shard may hold is split, by document id.
 
 Defined results: a null text counts as an empty one; a row's size is its UTF-8 bytes plus
 one; repeated rows are rows of their own; an empty table gives an empty result; only
@@ -31,6 +32,8 @@ SLICE_SHARE = 1 / 4
 #: Rows that one task numbers within a shard.
 SLOT_ROWS = 50_000
 MEASURES = ("size", "tokens", "rows")
+#: Shards may differ by this part of a shard in any measure.
+EVEN = 1e-3
 
 
 def place_vectors(vectors: np.ndarray, shards: int) -> np.ndarray:
@@ -44,7 +47,32 @@ def place_vectors(vectors: np.ndarray, shards: int) -> np.ndarray:
         fits = (left >= scaled[i]).all(axis=1)
         chosen[i] = np.argmax(np.where(fits, left @ scaled[i], -1)) if fits.any() else np.argmax(left[:, 0])
         left[chosen[i]] -= scaled[i]
-    return chosen
+    return even_out(scaled, chosen, left)
+
+
+def even_out(scaled: np.ndarray, chosen: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Move vectors, or exchange one for another, between the two shards that differ most, as long as the squared
+    differences fall. ``left`` is what each shard still lacks of its part."""
+    shards, settled = len(left), set()
+    while True:
+        apart = np.abs(left[:, None] - left[None]).max(axis=2)
+        open_ = [(apart[p, q], p, q) for p in range(shards) for q in range(p) if (p, q) not in settled and apart[p, q] > EVEN / shards]
+        if not open_:
+            return chosen
+        _, p, q = max(open_)
+        # What should pass from p to q is half of what p lacks less than q.
+        half = (left[q] - left[p]) / 2
+        ours, theirs = np.flatnonzero(chosen == p), np.flatnonzero(chosen == q)
+        give, take = (np.vstack([scaled[x], np.zeros(len(half))]) for x in (ours, theirs))
+        short = sum((give[:, None, m] - take[None, :, m] - half[m]) ** 2 for m in range(len(half)))
+        a, b = np.unravel_index(short.argmin(), short.shape)
+        if short[a, b] > 0.99 * (half**2).sum():
+            settled.add((p, q))
+            continue
+        settled = {x for x in settled if not {p, q} & set(x)}
+        chosen[ours[a:a + 1]], chosen[theirs[b:b + 1]] = q, p
+        left[p] += give[a] - take[b]
+        left[q] -= give[a] - take[b]
 
 
 def _totals(rows: DataFrame, *by: str) -> DataFrame:
@@ -68,19 +96,21 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
         return F.greatest(*[F.col(m) / max(part[m], 1) for m in MEASURES]) > share
 
     groups = saved(_totals(sized, "same"), "shard-groups")
-    slices = F.ceil(F.greatest(*[F.col(m) / max(part[m], 1) for m in MEASURES]) / SLICE_SHARE).cast("int")
-    # At most shards x measures groups exceed a shard, so this table is always small.
-    split = groups.where(above(1.0)).select("same", slices.alias("slices"))
+    slices = F.ceil(F.col("size") / max(part["size"], 1) / SLICE_SHARE).cast("int")
+    too_large = F.col("size") > part["size"]
+    # Fewer groups than shards exceed a shard, so this table is always small.
+    split = groups.where(too_large).select("same", slices.alias("slices"))
     sliced = (sized.join(F.broadcast(split), "same")
               .withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.col("slices")).cast("int")))
     large = _totals(sliced, "same", "slice").unionByName(
-        groups.where(above(OWN_SHARE) & ~above(1.0)).withColumn("slice", F.lit(0)))
+        groups.where(above(OWN_SHARE) & ~too_large).withColumn("slice", F.lit(0)))
     bundle = F.pmod(F.xxhash64("same"), F.lit(BUNDLES)).cast("int")
-    small = groups.where(~above(OWN_SHARE)).select(
+    small = groups.where(~above(OWN_SHARE) & ~too_large).select(
         bundle.alias("bundle"), *MEASURES).groupBy("bundle").agg(*[F.sum(m).alias(m) for m in MEASURES])
 
     # Bounded: BUNDLES bundles and at most shards x measures / OWN_SHARE large groups or slices.
-    own, bundled = large.collect(), small.collect()
+    own = sorted(large.collect(), key=lambda r: (bytes(r["same"]), r["slice"]))
+    bundled = sorted(small.collect(), key=lambda r: r["bundle"])
     vectors = np.array([[r[m] for m in MEASURES] for r in [*own, *bundled]], dtype=float).reshape(-1, len(MEASURES))
     shard = place_vectors(vectors, shards).tolist()
     own_map = spark.createDataFrame([(bytes(r["same"]), r["slice"], s) for r, s in zip(own, shard)],

@@ -30,6 +30,23 @@ def test_a_text_that_fills_more_than_a_shard_is_split(spark):
     assert max(sizes) < 1.05 * min(sizes)
 
 
+def test_many_empty_texts_stay_together_and_reruns_agree(spark):
+    docs = frame(spark, [""] * 400 + [f"text {i} " + "word " * (i % 50) for i in range(600)])
+    first, again = ({r.doc_id: (r.shard, r.slot) for r in assign_shards(d, 8).collect()} for d in (docs, docs.repartition(5, "text")))
+    assert first == again and len({first[i][0] for i in range(400)}) == 1
+
+
+def test_small_cases_come_near_the_best_placement():
+    rng = np.random.default_rng(4)
+    for _ in range(20):
+        vectors = rng.integers(1, 40, (9, 3)).astype(float)
+        scaled = vectors / vectors.sum(axis=0)
+        def error(shard):
+            return sum(((scaled[np.array(shard) == k].sum(axis=0) - 0.5) ** 2).sum() for k in range(2))
+        every = [error([(n >> i) & 1 for i in range(9)]) for n in range(2**8)]
+        assert error(place_vectors(vectors, 2)) <= sorted(every)[len(every) // 5]
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = frame(spark, ["a", "b"])
     assert assign_shards(docs.limit(0)).count() == 0
