@@ -42,11 +42,12 @@ CLIENT_TEAM_SLOTS = ("lead_agent_1", "lead_agent_2", "assigned_agent_1", "assign
 
 
 def _slots(owner: str, id_col: str, df: DataFrame, entries) -> DataFrame:
-    """entries: (group, slot, label expr, value expr)."""
+    """entries: (group, slot, label expr, value expr). The label of a client's slot is its column name, so only
+    the value tells whether it is filled."""
     structs = [F.struct(F.lit(g).alias("program_group"), F.lit(s).alias("slot"), lab.cast("string").alias("label"),
                         val.cast("string").alias("value")) for g, s, lab, val in entries]
     return (df.select(F.lit(owner).alias("owner"), F.col(id_col).alias("owner_id"), F.inline(F.array(*structs)))
-            .where(F.col("label").isNotNull() | F.col("value").isNotNull()))
+            .where(F.col("value").isNotNull() | (F.col("label").isNotNull() & F.lit(owner == "traveler"))))
 
 
 def traveler_profile_slots(travelers: DataFrame) -> DataFrame:
@@ -58,8 +59,7 @@ def traveler_profile_slots(travelers: DataFrame) -> DataFrame:
 
 def client_profile_slots(clients: DataFrame, team=CLIENT_TEAM_SLOTS, programs=None) -> DataFrame:
     """One row per team role (label the column name, value the user id as text) and per
-    corporate airline program (label the column name, value the account number). The label
-    of a client slot is its column name, so every slot counts as filled."""
+    corporate airline program (label the column name, value the account number) that is filled."""
     programs = programs or [c for c in CLIENT_PROGRAMS if c in clients.columns]
     entries = [("team", i, F.lit(c), F.col(c)) for i, c in enumerate(team, 1)]
     entries += [("corporate_program", i, F.lit(c), F.col(c)) for i, c in enumerate(programs, 1)]

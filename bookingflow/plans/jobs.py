@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookingflow.functions import edge_trim
+from bookingflow.functions import edge_trim, ticketing_name
 from bookingflow.model import CHECKED_TABLES, STORED_NAME, spec_for
 from bookingflow.operators import checks as C
 from bookingflow.operators import governance as G
@@ -19,11 +19,15 @@ from bookingflow.operators import identity as I
 from bookingflow.operators import reshape as R
 from bookingflow.operators.bookings import MODEL_KINDS, stored_booking_frames
 from bookingflow.operators.ids import max_key
+from bookingflow.operators.near_names import suggest_names
 from bookingflow.operators.resolve import duplicate_name_report as _duplicate_names
+from bookingflow.plans import accounts as A
 from bookingflow.plans import billing as B
 from bookingflow.plans import loads as L
 from bookingflow.plans import profiles as P
+from bookingflow.plans import onboarding as O
 from bookingflow.plans import reports as Q
+from bookingflow.plans import reversal as V
 from bookingflow.plans.stays import score_confirmed_stays
 from bookingflow.plans.sync import sync_tickets
 from bookingflow.session import Tables, fresh_path, read_if_exists
@@ -94,12 +98,58 @@ def _listing(spark: SparkSession, folder: str) -> set[str]:
 def lookup_bookings(spark: SparkSession, folder: str) -> DataFrame:
     """Bookings carrying any confirmation, record-locator or ticket number in the air export."""
     t = _t(spark, folder)
-    export = t["air_export"]
+    export = _export(t, "air_export")
     refs = (export.select(F.explode(F.array("confirmation_number", "pnr", "ticket_number")).alias("ref"))
             .select(edge_trim("ref").alias("ref")).where(F.col("ref").isNotNull() & (F.col("ref") != "")))
     return Q.lookup_bookings(stored_booking_frames(t), refs)
 
 
+def client_earnings(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.client_earnings(t["air_tickets"], t["hotel_stays"], t["chauffeur_rides"], t["client_accounts"])
+
+
+def client_statements(spark: SparkSession, folder: str) -> DataFrame:
+    return A.client_statements(_t(spark, folder)["client_invoices"])
+
+
+def onboard_users(spark: SparkSession, folder: str, arrived: str = "2022-06-01", on_error: str = "fail",
+                  target: str | None = None) -> DataFrame:
+    """Users created from ``arrived`` on (UTC), or without a date, checked against the earlier ones."""
+    t = _t(spark, folder)
+    stored = F.coalesce(F.col("created_at") < F.to_timestamp(F.lit(arrived + " 00:00:00+00:00")), F.lit(False))
+    users = t["agency_users"]
+    return O.onboard_users(users.where(~stored), users.where(stored), t["client_accounts"],
+                           target or fresh_path(spark, "onboard"), on_error)
+
+
+def revert_user_changes(spark: SparkSession, folder: str, user_id: int = 39, since: str = "2024-01-01 00:00:00",
+                        target: str | None = None) -> DataFrame:
+    """Values to put back after ``user_id`` was misused from ``since`` on. Rows that the user inserted or deleted
+    are written to ``_review`` under the new folder ``target``."""
+    log = _t(spark, folder)["change_log"]
+    V.rows_to_review(log, user_id, since).write.parquet(f"{target or fresh_path(spark, 'revert')}/_review")
+    return V.values_to_restore(log, user_id, since)
+
+
+def suggest_name_matches(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Stored clients and travelers that the exports' unmatched names may mean, written to a review table under
+    the new folder ``target``. Nothing is resolved by them."""
+    t = _t(spark, folder)
+    names = [_export(t, e).select(F.lit("client").alias("entity"), F.col("client_name").alias("name")) for e in EXPORTS]
+    names.append(_export(t, "air_export").select(F.lit("traveler").alias("entity"), F.col("traveler_name").alias("name")))
+    exported = (C.union_all(names).where("name is not null").groupBy("entity", "name")
+                .agg(F.count(F.lit(1)).alias("export_rows")))
+    travelers = t["traveler_profiles"].select(
+        F.lit("traveler").alias("entity"), ticketing_name("last_name", "first_name", "middle_name").alias("name"),
+        F.col("traveler_id").alias("id"))
+    stored = (t["client_accounts"].select(F.lit("client").alias("entity"), "name", F.col("cid").alias("id")).unionByName(travelers)
+              .where("name is not null").groupBy("entity", "name").agg(F.max("id").alias("candidate_id")))
+    path = f"{target or fresh_path(spark, 'suggest')}/name_suggestions"
+    suggest_names(exported, stored).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def search_directory(spark: SparkSession, folder: str, equals=None, prefix=None) -> DataFrame:
     equals = equals if equals is not None else {"type_vip_management_crew": "crew"}
     prefix = prefix if prefix is not None else {"last_name": "ko"}

@@ -43,26 +43,26 @@ SELECT 'traveler' AS owner, traveler_id AS owner_id, 'car' AS program_group, 4 A
 UNION ALL
 SELECT 'traveler' AS owner, traveler_id AS owner_id, 'car' AS program_group, 5 AS slot, car5_brand AS label, car5_number AS value FROM traveler_profiles WHERE car5_brand IS NOT NULL OR car5_number IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'team', 1, 'lead_agent_1', CAST(lead_agent_1 AS VARCHAR) FROM client_accounts
+SELECT 'client', cid, 'team', 1, 'lead_agent_1', CAST(lead_agent_1 AS VARCHAR) FROM client_accounts WHERE lead_agent_1 IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'team', 2, 'lead_agent_2', CAST(lead_agent_2 AS VARCHAR) FROM client_accounts
+SELECT 'client', cid, 'team', 2, 'lead_agent_2', CAST(lead_agent_2 AS VARCHAR) FROM client_accounts WHERE lead_agent_2 IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'team', 3, 'assigned_agent_1', CAST(assigned_agent_1 AS VARCHAR) FROM client_accounts
+SELECT 'client', cid, 'team', 3, 'assigned_agent_1', CAST(assigned_agent_1 AS VARCHAR) FROM client_accounts WHERE assigned_agent_1 IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'team', 4, 'assigned_agent_2', CAST(assigned_agent_2 AS VARCHAR) FROM client_accounts
+SELECT 'client', cid, 'team', 4, 'assigned_agent_2', CAST(assigned_agent_2 AS VARCHAR) FROM client_accounts WHERE assigned_agent_2 IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'team', 5, 'coordinator_1', CAST(coordinator_1 AS VARCHAR) FROM client_accounts
+SELECT 'client', cid, 'team', 5, 'coordinator_1', CAST(coordinator_1 AS VARCHAR) FROM client_accounts WHERE coordinator_1 IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'team', 6, 'finance_1', CAST(finance_1 AS VARCHAR) FROM client_accounts
+SELECT 'client', cid, 'team', 6, 'finance_1', CAST(finance_1 AS VARCHAR) FROM client_accounts WHERE finance_1 IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'corporate_program', 1, 'american_airlines_business_extra', american_airlines_business_extra FROM client_accounts
+SELECT 'client', cid, 'corporate_program', 1, 'american_airlines_business_extra', american_airlines_business_extra FROM client_accounts WHERE american_airlines_business_extra IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'corporate_program', 2, 'british_airways_on_business', british_airways_on_business FROM client_accounts
+SELECT 'client', cid, 'corporate_program', 2, 'british_airways_on_business', british_airways_on_business FROM client_accounts WHERE british_airways_on_business IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'corporate_program', 3, 'delta_skybonus', delta_skybonus FROM client_accounts
+SELECT 'client', cid, 'corporate_program', 3, 'delta_skybonus', delta_skybonus FROM client_accounts WHERE delta_skybonus IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'corporate_program', 4, 'lufthansa_partnerplusbenefit', lufthansa_partnerplusbenefit FROM client_accounts
+SELECT 'client', cid, 'corporate_program', 4, 'lufthansa_partnerplusbenefit', lufthansa_partnerplusbenefit FROM client_accounts WHERE lufthansa_partnerplusbenefit IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'corporate_program', 5, 'qantas_business_rewards', qantas_business_rewards FROM client_accounts
+SELECT 'client', cid, 'corporate_program', 5, 'qantas_business_rewards', qantas_business_rewards FROM client_accounts WHERE qantas_business_rewards IS NOT NULL
 UNION ALL
-SELECT 'client', cid, 'corporate_program', 6, 'united_perksplus', united_perksplus FROM client_accounts
+SELECT 'client', cid, 'corporate_program', 6, 'united_perksplus', united_perksplus FROM client_accounts WHERE united_perksplus IS NOT NULL
