@@ -25,6 +25,7 @@ from itertools import chain, combinations
 import numpy as np
 import pandas as pd
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,11 @@ def token_ids(text: str | None, path: str) -> np.ndarray:
     return np.concatenate([*ids, [END]]).astype("<u4")
 
 
+def piece_edges(n: int, length: int) -> list[int]:
+    """Where ``n`` ids are cut: every piece is full but the first."""
+    return [0, *range((n - 1) % length + 1, n + 1, length)]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, length: int = LENGTH, with_ids: bool = False) -> DataFrame:
     """One row per piece: ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32``, and the token ids
     themselves if asked for."""
@@ -71,8 +77,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_dir: str, length: int = LENGTH,
             out = []
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 ids = token_ids(text, path)
-                first = (len(ids) - 1) % length + 1
-                edges = [0, *range(first, len(ids) + 1, length)]
+                edges = piece_edges(len(ids), length)
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     own = ids[a:b]
                     out.append((doc, piece, a, b - a, zlib.crc32(own.tobytes()), *([own.astype(np.int32)] * with_ids)))
@@ -208,6 +213,39 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, length: in
     return pack_pieces(tokenized_pieces(docs, folder, length, with_ids), length)
 
 
+def pack_in_order(docs: DataFrame, tokenizer_dir: str | None = None, length: int = LENGTH, group: int = GROUP // 4) -> DataFrame:
+    """Whole training sequences, packed from neighbours: each task packs its own documents, ``group`` pieces at
+    a time, so the order of shuffled shards is kept up to a group, copies that lie apart stay apart, and no row
+    moves. One row per sequence: ``sequence_id``, its token ``ids``, and the ``pieces`` they come from in turn."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS)
+
+    def sequences(pieces: list[tuple], first: int) -> pd.DataFrame:
+        bins = pack(np.array([len(ids) for *_, ids in pieces]), length)
+        held: dict[int, list] = {}
+        for bin_, piece in zip(bins.tolist(), pieces):
+            held.setdefault(bin_, []).append(piece)
+        return pd.DataFrame({
+            "sequence_id": np.arange(first, first + len(held)),
+            "ids": [np.concatenate([ids for *_, ids in own]) for own in held.values()],
+            "pieces": [[{"doc_id": d, "piece": p, "start": s, "length": len(ids)} for d, p, s, ids in own] for own in held.values()]})
+
+    def fill(batches):
+        pieces, done = [], TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for doc, text in zip(batch["doc_id"], batch["text"]):
+                ids = token_ids(text, path).astype(np.int32)
+                edges = piece_edges(len(ids), length)
+                pieces += [(None if pd.isna(doc) else int(doc), k, a, ids[a:b]) for k, (a, b) in enumerate(zip(edges, edges[1:]))]
+                if len(pieces) >= group:
+                    yield (out := sequences(pieces, done))
+                    pieces, done = [], done + len(out)
+        if pieces:
+            yield sequences(pieces, done)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
+        fill, "sequence_id long, ids array<int>, pieces array<struct<doc_id:long,piece:int,start:long,length:long>>")
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document of a corpus folder."""
     return pack_documents(Tables(spark, folder)["documents"])
