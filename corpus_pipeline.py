@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from bookingflow.llm.mixing import mix_documents
 from bookingflow.llm.near_text import drop_near_duplicates
-from bookingflow.llm.packing import pack_documents
+from bookingflow.llm.packing import pack_in_order
 from bookingflow.llm.personal_data import redact_documents
 from bookingflow.llm.quality_rules import keep_good_documents
 from bookingflow.llm.saved import saved
@@ -34,14 +34,15 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them, shard by shard in random order."""
-    mixed = mix_documents(docs)
-    return mixed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+    """Documents as often as the mix takes them, shard by shard in random order. A shard spans as many tasks
+    as its size asks for."""
+    order = ["shard", "position"]
+    return mix_documents(docs).repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The place of every piece of text in the training sequences."""
-    return pack_documents(docs)
+    """Training sequences of token ids, in the order of the mix."""
+    return pack_in_order(docs)
 
 
 STAGES = [
