@@ -536,13 +536,18 @@ def migrate_csv_exports(spark: SparkSession, exports: str, folder: str, on_error
 
 
 def reconcile_migration(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Migrate in quarantine mode, then compare each table with its export: rows expected (non-blank
-    rows of the raw export), loaded, missing (not loaded as conformed, or lost before that),
-    unexpected (loaded but never expected) and orphaned (loaded rows whose client or traveler
-    does not exist). Every table is reported; an absent export expects no rows."""
-    t = _t(spark, folder)
+    """Migrate in quarantine mode into the new folder ``target``, then compare each table with its export."""
     target = target or fresh_path(spark, "reconcile")
     migrate_all(spark, folder, on_error="quarantine", target=target)
+    return compare_migrated(spark, folder, target)
+
+
+def compare_migrated(spark: SparkSession, folder: str, target: str) -> DataFrame:
+    """Per table of the migration in ``target``: rows expected (non-blank rows of the raw export), loaded,
+    missing (not loaded as conformed, or lost before that), unexpected (loaded but never expected) and
+    orphaned (loaded rows whose client or traveler does not exist). Every table is reported; an absent
+    export expects no rows."""
+    t = _t(spark, folder)
     clients = t["client_accounts"].select(F.col("cid").alias("client_id"))
     travelers_loaded = read_if_exists(spark, f"{target}/travelers")
     known_travelers = t["traveler_profiles"].select("traveler_id")
