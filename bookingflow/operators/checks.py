@@ -5,8 +5,8 @@ job that returns its violations in one shape:
 ``(table_name, row_key, rule, column_name, value)``, where ``row_key`` is the
 row's first column and ``value`` the stored value as text (null for card
 numbers and security codes). Row-local rules (null, enum, length, time, JSON)
-are one pass over the table; uniqueness and references aggregate the keys
-first and join back only the offending values.
+are one pass over the table; for uniqueness and references, bits of the ids rule
+out nearly all rows before any is shuffled.
 """
 
 from __future__ import annotations
@@ -20,9 +20,16 @@ from bookingflow.functions import fold
 from bookingflow.functions.text import FOLDED
 from bookingflow.functions.parse import CLOCK_TIME, STRICT_JSON
 from bookingflow.model import CHECKED_TABLES, STORED_NAME, spec_for
+from bookingflow.session import ensure_checkpoint_dir
 
 VIOLATION_COLUMNS = ("table_name", "row_key", "rule", "column_name", "value")
 
+# Ids that one bitmap covers, its size, and the most that bitmaps may take in every executor's memory.
+BITMAP_IDS, BITMAP_BYTES, MOST_BITMAP_BYTES = 32_768, 4_096, 128 * 2**20
+
+# The most id ranges holding a repeated id that are sent to every executor.
+MOST_CROWDED = 1_000_000
+
 
 def _q(name: str) -> str:
     return f"`{name}`"
@@ -109,10 +116,44 @@ def unique_columns(table_name: str, df: DataFrame) -> list[str]:
     return [c for c in (spec.key, *spec.unique) if c in df.columns]
 
 
-def check_unique(df: DataFrame, table_name: str, existing: DataFrame | None = None) -> DataFrame:
+def crowded_id_ranges(frames: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, id_range) of the runs of 64 ids in which some id of the table occurs twice. A run is counted
+    as its rows and as one bit for each id present, so where ids are stored in order, what is shuffled is a
+    small part of them; a run with as many bits as rows holds no repeated id."""
+    runs = []
+    for name, df in frames.items():
+        key = F.col(spec_for(name).key).cast("bigint")
+        runs.append(df.select(F.lit(name).alias("table_name"), id_range(key).alias("id_range"),
+                              F.expr(f"shiftleft(1L, CAST({_q(spec_for(name).key)} & 63 AS INT))").alias("bit"))
+                    .where("id_range is not null"))
+    counted = union_all(runs).groupBy("table_name", "id_range").agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_count(F.bit_or("bit")).alias("ids"))
+    return counted.where("rows > ids").select("table_name", "id_range")
+
+
+def id_range(key: Column) -> Column:
+    """The run of 64 ids that an id lies in."""
+    return F.shiftright(key, 6)
+
+
+def check_unique_tables(frames: dict[str, DataFrame]) -> DataFrame:
+    """``check_unique`` of whole tables. Runs of ids without a repeated one are found first and written, so that
+    only rows of the other runs are grouped by id."""
+    ensure_checkpoint_dir(next(iter(frames.values())).sparkSession)
+    crowded = crowded_id_ranges(frames).checkpoint()
+    few = crowded.count() <= MOST_CROWDED
+    parts = []
+    for name, df in frames.items():
+        own = crowded.where(F.col("table_name") == name).select("id_range")
+        parts.append(check_unique(df, name, crowded=F.broadcast(own) if few else own))
+    return union_all(parts)
+
+
+def check_unique(df: DataFrame, table_name: str, existing: DataFrame | None = None,
+                 crowded: DataFrame | None = None) -> DataFrame:
     """Rows sharing a value of a unique column with another row, with the group size.
 
-    Text compares ignoring case, accents and trailing spaces; null never equals anything.
+    With ``crowded``, the ``id_range`` of every repeated id of the table, the key is checked there only. Text compares ignoring case, accents and trailing spaces; null never equals anything.
     With ``existing``, stored rows also count as holders of a value, so a new row that
     repeats a stored one is reported. Values are counted by a grouped aggregation and only
     the repeated ones are joined back, so a hot value is never gathered with its rows.
@@ -125,6 +166,8 @@ def check_unique(df: DataFrame, table_name: str, existing: DataFrame | None = No
         k = fold(c) if is_text else F.col(c)
         rows = df.select(F.col(key).cast("bigint").alias("row_key"), F.col(c).cast("string").alias("value"),
                          k.alias("_k"), F.lit(1).alias("_batch")).where(F.col("_k").isNotNull())
+        if crowded is not None and c == key:
+            rows = rows.join(crowded, id_range(F.col("_k").cast("bigint")) == crowded["id_range"], "left_semi")
         holders = rows.select("_k", "_batch")
         if existing is not None and c in existing.columns:
             old = existing.select((fold(c) if is_text else F.col(c)).alias("_k"), F.lit(0).alias("_batch"))
@@ -173,12 +216,36 @@ def _referring_rows(df: DataFrame, child: str, refs: list[tuple[str, str, str]])
         F.inline(F.expr(f"array({entries})"))).where(F.col("ref").isNotNull())
 
 
+def _parent_keys(parents: dict[str, DataFrame]) -> DataFrame:
+    return union_all([df.select(F.lit(p).alias("parent"), F.col(spec_for(p).key).cast("bigint").alias("ref"))
+                      for p, df in parents.items()]).where(F.col("ref").isNotNull())
+
+
+def key_bitmaps(parents: dict[str, DataFrame]) -> DataFrame | None:
+    """Which ids the parent tables hold, one bit each: (parent, run, held). None where the ids lie so far apart
+    that the bitmaps could take more than MOST_BITMAP_BYTES; their spans alone tell."""
+    keys = _parent_keys(parents)
+    spans = keys.groupBy("parent").agg(F.min("ref").alias("low"), F.max("ref").alias("high")).collect()
+    if sum((r["high"] - r["low"]) // BITMAP_IDS + 2 for r in spans) * BITMAP_BYTES > MOST_BITMAP_BYTES:
+        return None
+    return (keys.groupBy("parent", F.bitmap_bucket_number("ref").alias("run"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("ref")).alias("held")))
+
+
+def _unheld_rows(refs: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The referring rows whose id has no bit. They are tested where they are read, so none is shuffled."""
+    place = F.bitmap_bit_position("ref")
+    byte = F.conv(F.hex(F.substring("held", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    held = F.getbit(byte, (place % 8).cast("int")) == 1
+    return (refs.withColumn("run", F.bitmap_bucket_number("ref")).join(F.broadcast(bitmaps), ["parent", "run"], "left")
+            .where(~F.coalesce(held, F.lit(False)))
+            .select("table_name", "row_key", "rule", "column_name", F.col("ref").cast("string").alias("value")))
+
+
 def _orphan_rows(refs: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     """The referring rows whose parent key does not exist. The distinct values are compared with the
     parents' keys, and only the orphan values, which are few, are joined back."""
-    keys = union_all([df.select(F.lit(p).alias("parent"), F.col(spec_for(p).key).cast("bigint").alias("ref"))
-                      for p, df in parents.items()])
-    orphans = refs.select("parent", "ref").distinct().join(keys, ["parent", "ref"], "left_anti")
+    orphans = refs.select("parent", "ref").distinct().join(_parent_keys(parents), ["parent", "ref"], "left_anti")
     return refs.join(orphans, ["parent", "ref"], "inner").select(
         "table_name", "row_key", "rule", "column_name", F.col("ref").cast("string").alias("value"))
 
@@ -194,20 +261,21 @@ def union_all(parts: list[DataFrame]) -> DataFrame:
 def check_foreign_keys(tables, include_invoices: bool = False) -> DataFrame:
     """References to a parent key that does not exist; a null reference passes.
 
-    All references are unpivoted into one long table, one scan per child table.
+    All references are unpivoted into one long table, one scan per child table, and looked up in bitmaps of
+    the parents' ids. Only where these would be too large are references and ids shuffled and compared.
     """
-    parents = sorted({p for _, _, p, _ in _references(tables, include_invoices)})
-    return _orphan_rows(_reference_rows(tables, include_invoices), {p: tables[p] for p in parents})
+    parents = {p: tables[p] for p in sorted({p for _, _, p, _ in _references(tables, include_invoices)})}
+    refs, bitmaps = _reference_rows(tables, include_invoices), key_bitmaps(parents)
+    return _orphan_rows(refs, parents) if bitmaps is None else _unheld_rows(refs, bitmaps)
 
 
 def all_violations(tables, names: Iterable[str] = CHECKED_TABLES, include_invoices: bool = True) -> DataFrame:
     """Every integrity violation of every stored table, in the common shape: one pass per
-    table for the row-local rules, one grouped pass per unique column, one reference job."""
-    parts = [check_foreign_keys(tables, include_invoices)]
-    for name in names:
-        df = tables[name]
+    table for the row-local rules, one pass over the unique columns, one reference job."""
+    frames = {name: tables[name] for name in names}
+    parts = [check_foreign_keys(tables, include_invoices), check_unique_tables(frames).drop("duplicates")]
+    for name, df in frames.items():
         parts.append(_row_violations(df, name, ("not_null", "enum", "length", "time", "json")))
-        parts.append(check_unique(df, name).drop("duplicates"))
     return union_all(parts)
 
 

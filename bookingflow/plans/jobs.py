@@ -305,7 +305,8 @@ def check_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
-    return _checked(spark, folder, lambda df, name: C.check_unique(df, name))
+    t = _t(spark, folder)
+    return C.check_unique_tables({name: t[name] for name in CHECKED_TABLES})
 
 
 def check_foreign_keys(spark: SparkSession, folder: str, include_invoices: bool = False) -> DataFrame:

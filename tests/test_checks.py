@@ -64,3 +64,33 @@ def test_foreign_keys_and_redaction(spark):
     long_card = frames["client_accounts"].selectExpr("cid", "repeat('9', 300) AS credit_card_1_number")
     rows = C.check_types(long_card, "client_accounts").collect()
     assert [(r["column_name"], r["value"]) for r in rows] == [("credit_card_1_number", None)]
+
+
+def keyed(spark, keys):
+    """Made-up users with the given ids."""
+    return spark.createDataFrame([(k, None) for k in keys], "id bigint, email string")
+
+
+def test_only_runs_with_a_repeated_id_are_grouped(spark):
+    low = -2**63
+    ids = [*range(1, 300), 70, 70, 0, -1, -64, -64, low, low, 2**63 - 1, None, None]
+    users = keyed(spark, ids)
+    runs = C.crowded_id_ranges({"agency_users": users}).collect()
+    assert sorted(r["id_range"] for r in runs) == [low // 64, -1, 1]
+    got = sorted((r["row_key"], r["duplicates"]) for r in C.check_unique_tables({"agency_users": users}).collect())
+    assert got == [(low, 2), (low, 2), (-64, 2), (-64, 2), (70, 3), (70, 3), (70, 3)]
+    assert C.check_unique_tables({"agency_users": users.limit(0)}).count() == 0
+
+
+def test_bitmaps_hold_exactly_the_parent_ids(spark):
+    held = [1, 2, 7, 8, 9, 32_768, 32_769, 65_537, 0, -1, -32_767, -32_768, None]
+    asked = sorted({k + d for k in held if k is not None for d in (-2, -1, 0, 1, 2)} | {2**63 - 1, -2**63})
+    refs = spark.createDataFrame([("agency_users", k, "foreign_key", "agent_id", "agency_users", k) for k in asked],
+                                 "table_name string, row_key bigint, rule string, column_name string, parent string, ref bigint")
+    parents = {"agency_users": keyed(spark, held)}
+    rows = C._unheld_rows(refs, C.key_bitmaps(parents))
+    assert sorted(r["row_key"] for r in rows.collect()) == [k for k in asked if k not in held]
+    assert sorted(map(tuple, rows.collect())) == sorted(map(tuple, C._orphan_rows(refs, parents).collect()))
+    # Ids far apart would need more bitmaps than executors should hold; no ids at all need none.
+    assert C.key_bitmaps({"agency_users": keyed(spark, [1, 2**62])}) is None
+    assert C._unheld_rows(refs, C.key_bitmaps({"agency_users": keyed(spark, [])})).count() == len(asked)

@@ -33,6 +33,12 @@ def test_client_summary_aggregates_children_before_joining(spark, sf001):
     assert optimized.count("Aggregate [client_id#") >= 3
 
 
+def test_references_are_checked_without_shuffling_them(spark, sf001):
+    text = plan(jobs.check_foreign_keys(spark, sf001))
+    # The one exchange by key gathers the parents' bitmaps; referring rows meet them in a broadcast join.
+    assert text.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in text
+
+
 def test_itinerary_numbering_needs_no_window_per_traveler(spark, sf001):
     # The rows are range-split and checkpointed; what remains is a join with per-slice offsets.
     text = plan(jobs.traveler_itinerary(spark, sf001))
