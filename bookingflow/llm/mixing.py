@@ -183,7 +183,8 @@ def mix_documents(docs: DataFrame, weights: tuple = (1, 2, 3), shards: int = SHA
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document of a corpus folder the mix takes."""
+    """How many words of every document of a corpus folder the mix takes, and the shard of each time it is taken."""
     planned = plan_mix(Tables(spark, folder)["documents"].select("doc_id", "source", "text"))
     return planned.select("row.doc_id", "size", "source_size", "target",
-                          (F.col("size") * F.size("draws")).alias("taken"), "row.source")
+                          (F.col("size") * F.size("draws")).alias("taken"), "row.source",
+                          F.array_sort("draws.shard").alias("shards"))

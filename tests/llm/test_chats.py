@@ -1,4 +1,3 @@
-from bookingflow.llm import chats
 from bookingflow.llm.chats import render_chats, rendered_conversations
 
 SCHEMA = "conv_id long, turn long, role string, text string, n string, part string"
@@ -11,17 +10,26 @@ def frame(spark, logs):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def test_only_longest_conversations_stay(spark, monkeypatch):
-    monkeypatch.setattr(chats, "PART", 2)
+def test_only_longest_conversations_stay(spark):
     logs = {1: "a", 2: "ab", 3: "abcde", 4: "abx", 5: "abcde", 6: "ba", 7: "bcde", 8: "abcd"}
     turns = frame(spark, logs)
     for table in (turns, turns.union(turns).repartition(3)):
         found = {}
-        for r in sorted(render_chats(table).collect(), key=lambda r: (r.conv_id, r.part)):
+        for r in sorted(render_chats(table, turns_a_part=2).collect(), key=lambda r: (r.conv_id, r.part)):
             found[r.conv_id] = found.get(r.conv_id, "") + "".join(r.text.split("\n")[1::2])
         assert found == {k: logs[k] for k in (3, 4, 6, 7)}
 
 
+def test_parts_joined_are_the_whole_conversation(spark):
+    turns = frame(spark, {1: "abcdefg", 2: "abc", 3: "xy"})
+    whole = {r.conv_id: (r.n_turns, r.text) for r in render_chats(turns).collect()}
+    joined = {}
+    for r in sorted(render_chats(turns, turns_a_part=3).collect(), key=lambda r: (r.conv_id, r.part)):
+        n, text = joined.get(r.conv_id, (0, ""))
+        joined[r.conv_id] = n + r.n_turns, text + r.text
+    assert joined == whole and whole.keys() == {1, 3}
+
+
 def test_rendering_and_odd_rows(spark):
     rows = [(1, 0, "user", "hello", "x", "y"), (1, 1, None, None, "x", "y"), (2, None, "user", "z" * 100_000, "x", "y")]
     docs = spark.createDataFrame(rows, SCHEMA)

@@ -85,4 +85,16 @@ def test_empty_tables_and_tables_without_words(spark):
 def test_corpus_folder(spark, tiny):
     rows = source_mix(spark, tiny).collect()
     assert sum(r["size"] for r in rows) == pytest.approx(sum({r.source: r.target for r in rows}.values()))
-    assert all(r.taken <= 3 * r["size"] for r in rows)
+    assert all(r.taken == len(r.shards) * r["size"] <= 3 * r["size"] for r in rows)
+
+
+def test_every_shard_is_a_fair_sample_of_the_mix(spark):
+    rows = [(i, "abc"[min(i % 7, 2)], "w " * 10, "x", "y") for i in range(21_000)]
+    drawn = mix_documents(spark.createDataFrame(rows, SCHEMA), shards=4).groupBy("shard", "row.source").count().collect()
+    by_shard = {}
+    for r in drawn:
+        by_shard.setdefault(r["shard"], {})[r.source] = r["count"]
+    total = {s: sum(own[s] for own in by_shard.values()) for s in "abc"}
+    assert len(by_shard) == 4
+    for own in by_shard.values():
+        assert all(abs(own[s] - total[s] / 4) <= 0.1 * total[s] / 4 for s in "abc"), by_shard
