@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bookingflow.functions import label
+from bookingflow.functions import edge_trim, label
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,22 @@ MODEL_KINDS: dict[str, BookingKind] = {
                          lambda: F.col("service_name"), None),
 }
 
+# Reference-number columns of each booking table.
+REFERENCE_COLUMNS = {
+    "Air": ("airline_confirmation", "gds_pnr", "ticket_number"),
+    "Hotel": ("confirmation_number", "gds_pnr"),
+    "Chauffeur": ("confirmation_number",),
+    "Hotel Group": ("confirmation_number",),
+    "Rental Car": ("confirmation_number",),
+}
+
+
+def reference_numbers(kind: BookingKind) -> Column:
+    """A booking's distinct reference numbers in code point order, without edge white space; empty ones are left out."""
+    cells = [F.nullif(edge_trim(c), F.lit("")) for c in REFERENCE_COLUMNS.get(kind.tag, ())]
+    return F.array_sort(F.array_distinct(F.array_compact(F.array(*cells).cast("array<string>"))))
+
+
 # Field name -> how to read it from one booking table.
 _FIELDS: dict[str, Callable[[BookingKind, DataFrame], Column]] = {
     "booking_type": lambda k, df: F.lit(k.tag),
@@ -63,6 +79,7 @@ _FIELDS: dict[str, Callable[[BookingKind, DataFrame], Column]] = {
     "created_at": lambda k, df: F.col("created_at"),
     "invoice_id": lambda k, df: F.col("invoice_id") if "invoice_id" in df.columns else F.lit(None).cast("bigint"),
     "details": lambda k, df: k.details() if k.details else F.lit(None).cast("string"),
+    "refs": lambda k, df: reference_numbers(k),
     "confirmation": lambda k, df: F.col(k.confirmation) if k.confirmation else F.lit(None).cast("string"),
 }
 
@@ -100,6 +117,16 @@ def stored_booking_frames(tables, tags: Iterable[str] = ("Air", "Hotel", "Chauff
     return {t: tables[STORED_KINDS[t].table] for t in tags}
 
 
+def searched_booking_frames(tables) -> dict[str, DataFrame]:
+    """The stored booking tables, and those of the model's other ones with reference numbers that the dump holds."""
+    frames = stored_booking_frames(tables)
+    for tag in ("Hotel Group", "Rental Car"):
+        found = tables.get(MODEL_KINDS[tag].table)
+        if found is not None:
+            frames[tag] = found
+    return frames
+
+
 def service_date_in(start, end) -> Callable[[BookingKind], Column]:
     """Filter keeping rows whose service date lies in [start, end], both ends included."""
     return lambda k: F.col(k.date).between(F.lit(start).cast("date"), F.lit(end).cast("date"))

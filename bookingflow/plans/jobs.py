@@ -17,7 +17,7 @@ from bookingflow.operators import checks as C
 from bookingflow.operators import governance as G
 from bookingflow.operators import identity as I
 from bookingflow.operators import reshape as R
-from bookingflow.operators.bookings import MODEL_KINDS, stored_booking_frames
+from bookingflow.operators.bookings import MODEL_KINDS, searched_booking_frames, stored_booking_frames
 from bookingflow.operators.ids import max_key
 from bookingflow.operators.near_names import suggest_names
 from bookingflow.operators.resolve import duplicate_name_report as _duplicate_names
@@ -28,6 +28,7 @@ from bookingflow.plans import profiles as P
 from bookingflow.plans import onboarding as O
 from bookingflow.plans import reports as Q
 from bookingflow.plans import reversal as V
+from bookingflow.plans import search_store as S
 from bookingflow.plans.stays import score_confirmed_stays
 from bookingflow.plans.sync import sync_tickets
 from bookingflow.session import Tables, fresh_path, read_if_exists
@@ -101,7 +102,14 @@ def lookup_bookings(spark: SparkSession, folder: str) -> DataFrame:
     export = _export(t, "air_export")
     refs = (export.select(F.explode(F.array("confirmation_number", "pnr", "ticket_number")).alias("ref"))
             .select(edge_trim("ref").alias("ref")).where(F.col("ref").isNotNull() & (F.col("ref") != "")))
-    return Q.lookup_bookings(stored_booking_frames(t), refs)
+    return Q.lookup_bookings(searched_booking_frames(t), refs)
+
+
+def booking_search_store(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Build the booking search store under the new folder ``target`` and return all bookings in it."""
+    path = f"{target or fresh_path(spark, 'search_store')}/bookings"
+    S.add_bookings(S.searchable_bookings(searched_booking_frames(_t(spark, folder))), path)
+    return S.find_bookings(spark, path)
 
 
 def client_earnings(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookingflow.functions import edge_trim, fold, label, ticketing_name
-from bookingflow.operators.bookings import STORED_KINDS, service_date_in, union_bookings
+from bookingflow.operators.bookings import (MODEL_KINDS, REFERENCE_COLUMNS, STORED_KINDS, service_date_in,
+                                            union_bookings)
 from bookingflow.operators.sequence import number_within
 
 ACTIVE = "Active"
@@ -129,20 +130,11 @@ def search_bookings(frames: dict[str, DataFrame], start, end, client_id=None, tr
                                    "agent_id"], where=where)
 
 
-# Reference-number columns of each booking table.
-REFERENCE_COLUMNS = {
-    "Air": ("airline_confirmation", "gds_pnr", "ticket_number"),
-    "Hotel": ("confirmation_number", "gds_pnr"),
-    "Chauffeur": ("confirmation_number",),
-}
-
-
 def reference_cells(frames: dict[str, DataFrame]) -> DataFrame:
     """Long rows (booking_type, booking_id, ref_column, value) of every non-null reference number."""
     out = None
-    for tag, cols in REFERENCE_COLUMNS.items():
-        k = STORED_KINDS[tag]
-        df = frames[tag]
+    for tag, df in frames.items():
+        k, cols = {**STORED_KINDS, **MODEL_KINDS}[tag], REFERENCE_COLUMNS[tag]
         stacked = df.select(
             F.lit(tag).alias("booking_type"), F.col(k.id).alias("booking_id"),
             F.inline(F.array(*[F.struct(F.lit(c).alias("ref_column"), F.col(c).alias("value")) for c in cols])),
