@@ -22,6 +22,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -36,6 +37,8 @@ from bookingflow.session import Tables
 PIECES = "piece_bpe_32k.model"
 #: Ends compared at first on a diagonal.
 FIRST = 4
+#: Texts that a task encodes together.
+TEXTS = 200
 #: Pairs of ids whose counts every task holds.
 HELD = 300_000
 #: Links that one counting step of a task takes together.
@@ -43,23 +46,23 @@ STEP = 2_000_000
 
 
 class _Vocabulary:
-    """The bytes of each id, their number, and the id as text."""
+    """The bytes of each id, their number, and the id as text before a comma and before another mark, in 8 bytes
+    that end in zeros."""
 
-    def __init__(self, tokens: list[bytes]):
-        self.tokens, self.names = tokens, [str(i) for i in range(len(tokens))]
-        self.sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
-
-    def ends(self, ids: list[int]) -> list[int]:
-        return self.sizes[np.array(ids, np.int64)].cumsum().tolist()
+    def __init__(self, tokens: list[bytes], mark: str):
+        self.tokens, self.sizes = tokens, np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.listed, self.closed = (
+            np.frombuffer(b"".join(f"{i}{after}".encode().ljust(8, b"\0") for i in range(len(tokens))), np.uint64)
+            for after in (",", mark))
 
     def gives(self, ids: list[int], data: bytes) -> bool:
-        return b"".join([self.tokens[i] for i in ids]) == data
+        return b"".join(map(self.tokens.__getitem__, ids)) == data
 
 
 @cache
 def byte_level(folder: str) -> _Vocabulary:
     with open(os.path.join(folder, RANKS), "rb") as lines:
-        return _Vocabulary([base64.b64decode(line.split()[0]) for line in lines])
+        return _Vocabulary([base64.b64decode(line.split()[0]) for line in lines], "|")
 
 
 @cache
@@ -67,19 +70,22 @@ def sentence_pieces(folder: str) -> tuple[_Vocabulary, SentencePieceProcessor]:
     model = SentencePieceProcessor(model_file=os.path.join(folder, PIECES))
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
     return _Vocabulary([bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode()
-                        for i, name in enumerate(names)]), model
-
-
-def encoded(text: str | None, folder: str) -> tuple[list[int], list[int]]:
-    """Ids of the A and of the B tokens of a space and the text."""
-    if not text:
-        return [], []
-    spaced = " " + text
-    a = token_ids(spaced, os.path.join(folder, RANKS))[:-1].tolist()
-    vocabulary, model = sentence_pieces(folder)
-    b = model.encode(text, num_threads=1)
-    data = spaced.encode("utf-8", "replace")
-    return (a, b) if vocabulary.gives(b, data) and byte_level(folder).gives(a, data) else ([], [])
+                        for i, name in enumerate(names)], ";"), model
+
+
+def encoded(texts: list[str | None], folder: str) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each text, the ids of the A and of the B tokens of a space and the text. One vocabulary encodes all texts
+    before the other starts, so that its tables stay in the processor's cache."""
+    of_a, (of_b, model) = byte_level(folder), sentence_pieces(folder)
+    ranks, none = os.path.join(folder, RANKS), np.empty(0, np.int64)
+    all_a = [token_ids(" " + text, ranks)[:-1] if text else none for text in texts]
+    all_b = [model.encode(text, num_threads=1) if text else [] for text in texts]
+    out = []
+    for text, a, b in zip(texts, all_a, all_b):
+        data = (" " + text).encode("utf-8", "replace") if text else b""
+        given = of_b.gives(b, data) and of_a.gives(a.tolist(), data)
+        out.append((a, np.fromiter(b, np.int64, len(b))) if given else (none, none))
+    return out
 
 
 def aligned(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
@@ -111,36 +117,42 @@ def aligned(a: list[int], b: list[int]) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def token_groups(a: list[int], b: list[int], folder: str) -> tuple[str, list[int], list[int]]:
+def _last_of_groups(n: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Which of ``n`` tokens end a group: all but those before the last one of a stretch from start to stop."""
+    change = np.zeros(n, np.int8)
+    change[starts] += 1
+    change[stops - 1] -= 1
+    return change.cumsum(dtype=np.int8) == 0
+
+
+def token_groups(a: np.ndarray, b: np.ndarray, folder: str) -> tuple[bytes, np.ndarray, np.ndarray]:
     """All groups of A and B ids as text, and the last A and B id of each."""
     of_a, of_b = byte_level(folder), sentence_pieces(folder)[0]
-    names_a, names_b = [of_a.names[i] for i in a], [of_b.names[i] for i in b]
-    ends_a, ends_b = of_a.ends(a), of_b.ends(b)
-    text, last_a, last_b = [], [], []
-    for i, i2, j, j2 in aligned(ends_a, ends_b):
-        if ends_a[i] == ends_b[j]:
-            text += map("|".join, zip(names_a[i:i2], names_b[j:j2]))
-            last_a += a[i:i2]
-            last_b += b[j:j2]
-        else:
-            text.append(",".join(names_a[i:i2]) + "|" + ",".join(names_b[j:j2]))
-            last_a.append(a[i2 - 1])
-            last_b.append(b[j2 - 1])
-    return ";".join(text), last_a, last_b
+    ends_a, ends_b = of_a.sizes[a].cumsum(), of_b.sizes[b].cumsum()
+    runs = np.fromiter(chain.from_iterable(aligned(ends_a.tolist(), ends_b.tolist())), np.int64).reshape(-1, 4)
+    i, i2, j, j2 = runs[ends_a[runs[:, 0]] != ends_b[runs[:, 2]]].T  # the rest are groups of one token each
+    last_a, last_b = _last_of_groups(len(a), i, i2), _last_of_groups(len(b), j, j2)
+    # An A token stands after all A tokens before it and the B tokens of the groups before its own.
+    of_earlier = np.r_[0, np.flatnonzero(last_b) + 1]
+    is_a = np.zeros(len(a) + len(b), bool)
+    is_a[np.arange(len(a)) + of_earlier[last_a.cumsum() - last_a]] = True
+    text = np.empty(len(is_a), np.uint64)
+    text[is_a] = np.where(last_a, of_a.closed[a], of_a.listed[a])
+    text[~is_a] = np.where(last_b, of_b.closed[b], of_b.listed[b])
+    return text.tobytes().translate(None, b"\0")[:-1], a[last_a], b[last_b]
 
 
 def linked_documents(docs: DataFrame, folder: str) -> DataFrame:
     """One row per document row with its token and group counts, a digest of its groups, and the linked ids."""
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part, out = batch.iloc[at:at + 500], []
-                for row, doc, text in zip(part["row"], part["doc_id"], part["text"]):
-                    a, b = encoded(text, folder)
+            for at in range(0, len(batch), TEXTS):
+                part, out = batch.iloc[at:at + TEXTS], []
+                for row, doc, (a, b) in zip(part["row"], part["doc_id"], encoded(part["text"].tolist(), folder)):
                     groups, last_a, last_b = token_groups(a, b, folder)
-                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    digest = hashlib.sha256(groups).hexdigest() if groups else ""
                     out.append((row, doc, len(a), len(b), len(last_a), digest,
-                                np.array(last_a, np.int32), np.array(last_b, np.int32)))
+                                last_a.astype(np.int32), last_b.astype(np.int32)))
                 yield pd.DataFrame(out, columns=["row", "doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
 
     return docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInPandas(
