@@ -7,6 +7,7 @@ import os
 from bookingflow.plans import loads as L
 from bookingflow.session import fresh_path
 from bookingflow.sources.csv_folder import read_csv_folder
+from bookingflow.sources.exports import read_export, split_export
 
 
 def test_old_csv_files_are_migrated(spark, tmp_path):
@@ -36,3 +37,31 @@ def test_old_csv_files_are_migrated(spark, tmp_path):
     row = spark.read.parquet(f"{target}/travelers").first()
     assert (row["first_name"], row["home_zip_postal_code"], row["notes"], row["seat_preference"], row["passport_1_number"]) == (
         "MIA", "00123", 'two\nlines, "quoted"', "Aisle", "P1")
+
+
+def test_rows_of_one_csv_file_are_spread_over_files(spark, tmp_path):
+    # Made-up export rows.
+    (tmp_path / "a.csv").write_text('Traveler,MCO/Ticket #,Note\n' + "".join(f'T{i},{i:03},"line ""1""\nline {i}"\n' for i in range(9))
+                                    + ",,\n")
+    raw = read_export(spark, os.fspath(tmp_path / "a.csv"))
+    assert raw.rdd.getNumPartitions() == 1
+    out = split_export(raw, fresh_path(spark, "split"), rows_per_file=2)
+    assert len(out.inputFiles()) == 5
+    assert out.schema == raw.schema
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, raw.collect()), key=str)
+
+
+def test_migrated_csv_rows_are_conformed_from_spread_files(spark, tmp_path):
+    # Made-up export rows.
+    (tmp_path / "Users.csv").write_text("email,first_name,last_name,role,is_active\na@x.test,Ann,Lee,Agent,true\n"
+                                        "b@x.test,Bo,Kim,pilot,\n,,,,\n")
+    (tmp_path / "Air-Master.csv").write_text("Client,Traveler,Hotel,Net Rate\nNorthern,STONE/MIA,Inn,5\n")
+    clients = spark.createDataFrame([(1, "Northern")], "cid bigint, name string")
+    travelers = spark.createDataFrame([], "traveler_id bigint, client_id bigint, first_name string, middle_name string, "
+                                          "last_name string")
+    target = fresh_path(spark, "csv")
+    out = L.migrate(spark, read_csv_folder(spark, os.fspath(tmp_path)), {"clients": clients, "travelers": travelers},
+                    target, "quarantine", reported=("users", "air"), unsplit=True)
+    assert [tuple(r)[:1] + tuple(r)[2:] for r in out.collect()] == [("users", 3, 1, 1, 1, "loaded"), ("air", 0, 0, 0, 0, "failed")]
+    assert spark.read.parquet(f"{target}/_work/users/*/export").count() == 3
+    assert not os.path.exists(f"{target}/_work/air")
